@@ -13,12 +13,14 @@ from facetry.config import UPLOAD_BASE_URL
 from facetry.functions.expressions import contains_term, image_url
 from facetry.functions.numbering import assign_ids, ordered_positions
 
-GALLERY_ORDER = [F.col("display_order").asc(), F.col("created_at").asc(), F.col("id").asc()]
+def gallery_order():
+    """Gallery display order: slot, then upload time, then id."""
+    return [F.col("display_order").asc(), F.col("created_at").asc(), F.col("id").asc()]
 
 
 def gallery_rows(images: DataFrame, base_url: str = UPLOAD_BASE_URL) -> DataFrame:
     """Every image row with its ``position`` in its gallery and its URL, orphans included."""
-    ranked = ordered_positions(images, GALLERY_ORDER, ["product_id"])
+    ranked = ordered_positions(images, gallery_order(), ["product_id"])
     return ranked.select("id", "product_id", "position", "image_path", image_url("image_path", base_url)
                          .alias("url"), "is_thumbnail", "display_order")
 

@@ -14,14 +14,16 @@ from facetry.config import DEFAULT_PAGE_SIZE, LOOK_COUNT, RELATED_COUNT, UPLOAD_
 from facetry.functions.expressions import discount_percent
 from facetry.operators.catalog import attach_galleries
 
-NEWEST_FIRST = [F.col("created_at").desc(), F.col("id").asc()]
+def newest_first():
+    return [F.col("created_at").desc(), F.col("id").asc()]
 
 
 def _published(products: DataFrame) -> DataFrame:
     return products.filter(F.col("is_published")).select("id", "category_id", "collection_id", "created_at")
 
 
-def _top_per_group(df: DataFrame, group: list[str], k: int, order: list[Column] = NEWEST_FIRST) -> DataFrame:
+def _top_per_group(df: DataFrame, group: list[str], k: int, order: list[Column] | None = None) -> DataFrame:
+    order = order or newest_first()
     ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return ranked.filter(F.col("_rank") <= k)
 
