@@ -393,3 +393,31 @@ def search_text_matches(products: DataFrame, categories: DataFrame, terms: DataF
         test = F.coalesce(F.ilike(F.col(c), F.col("_pattern")), F.lit(False))
         cond = test if cond is None else cond | test
     return visible.join(F.broadcast(patterns), cond, "inner").select("term", F.col("id").alias("product_id"))
+
+
+# camelCase key and source column of every public product field, in document order.
+PRODUCT_DOCUMENT_FIELDS = (
+    ("id", "id"), ("slug", "slug"), ("name", "name"), ("sku", "sku"), ("brand", "brand"),
+    ("category", "category"), ("collection", "collection"), ("occasion", "occasion"), ("price", "price"),
+    ("oldPrice", "old_price"), ("stockQty", "stock_qty"), ("inStock", "in_stock"), ("lowStock", "low_stock"),
+    ("discount", "discount"), ("material", "material"), ("stone", "stone"), ("color", "color"),
+    ("rating", "rating"), ("reviewCount", "review_count"), ("description", "description"),
+    ("shortDescription", "short_description"), ("careInstructions", "care_instructions"), ("tags", "tags"),
+    ("specs", "specs"), ("deliveryDays", "delivery_days"), ("returnDays", "return_days"),
+    ("codAvailable", "cod_available"), ("variants", "variants"), ("ringSizes", "ring_sizes"),
+    ("isBestSeller", "is_best_seller"), ("isNewArrival", "is_new_arrival"), ("isFeatured", "is_featured"),
+    ("isTrending", "is_trending"), ("isComingSoon", "is_coming_soon"), ("isPublished", "is_published"),
+    ("images", "images"), ("createdAt", "created_at"), ("updatedAt", "updated_at"),
+)
+JSON_TEXT_FIELDS = ("specs", "variants", "ring_sizes")
+
+
+def product_feed_documents(docs: DataFrame) -> DataFrame:
+    """(id, document): each product document as camelCase JSON with explicit nulls. The JSON text columns
+    nest as JSON values rather than quoted strings; cost price is never included."""
+    fields = [
+        (F.try_parse_json(c) if c in JSON_TEXT_FIELDS else F.col(c)).alias(key)
+        for key, c in PRODUCT_DOCUMENT_FIELDS
+    ]
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return docs.select("id", F.to_json(F.struct(*fields), options).alias("document"))
