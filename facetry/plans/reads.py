@@ -183,3 +183,14 @@ def replacement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impact of replacing every image file that more than one row references."""
     images = read_table(spark, data_dir, "product_images")
     return galleries.replacement_impact(images, galleries.shared_path_rows(images))
+
+
+def repair_galleries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renumber every irregular gallery (not exactly one thumbnail, or slots not exactly 0..n-1); writes the
+    new image table and returns the rows of the repaired galleries."""
+    from facetry.plans.publish import publish
+
+    images = read_table(spark, data_dir, "product_images")
+    new_images, changed = galleries.repair_galleries(images)
+    return publish(spark, "repair_galleries", {"product_images": new_images},
+                   changed.select("id", "product_id", "display_order", "is_thumbnail"))
