@@ -108,12 +108,12 @@ def place_orders(tables: dict, checkouts: DataFrame, prefix: str = ORDER_PREFIX)
     continue after the current largest ids, so no id is reused.
     """
     orders, lines = tables["shop_orders"], tables["order_lines"]
-    validated = validate_checkouts(checkouts, tables["shoppers"])
+    validated = validate_checkouts(checkouts, tables["shoppers"]).checkpoint()
     accepted = validated.filter(F.col("outcome") == "accepted")
     start = order_number_high_water(orders, prefix)
     order_start = orders.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     line_start = lines.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = number_checkouts(accepted, start, order_start, prefix)
+    numbered = number_checkouts(accepted, start, order_start, prefix).checkpoint()
     headers, new_lines = split_orders(numbered, line_start)
     results = checkout_results(validated, numbered)
     rejects = validated.filter(F.col("outcome") != "accepted").select("seq", F.col("outcome").alias("reason"))
