@@ -1,10 +1,13 @@
 """Dense positions in a total order, globally or per group, without sending a group to one task.
 
 A window ``row_number`` over ``partitionBy(group)`` puts each group in one task, and a global one puts the
-whole table in one task. Here the rows are range-partitioned on (group, order) instead, so a hot group is
-split across many tasks. Each row's index inside its task, plus the number of rows in earlier tasks (a table
+whole table in one task. Here the rows are range-partitioned on (group, order) into a fixed number of tasks
+(the session's shuffle partition count), so a hot group is split across many tasks. Each row's index inside its task, plus the number of rows in earlier tasks (a table
 with one row per task), is its global index; a group's first global index, a partial aggregate, turns that into
 a position within the group. The order must be total (end it with a unique key) so reruns agree.
+
+The numbered rows are written once to the session's checkpoint folder (a reliable checkpoint), so a lost
+executor cannot make two branches of the plan see different task boundaries.
 """
 
 from __future__ import annotations
@@ -31,7 +34,12 @@ def ordered_positions(df: DataFrame, order_by: list[Column], group_by: list[str]
     """Add ``name`` (int, from 1): the row's position in ``order_by`` within its ``group_by`` group."""
     group_by = list(group_by)
     sort_keys = [F.col(g).asc_nulls_first() for g in group_by] + list(order_by)
-    indexed = df.orderBy(*sort_keys).withColumn("_fx_mid", F.monotonically_increasing_id())
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(tasks, *sort_keys).sortWithinPartitions(*sort_keys)
+    # The task index of a row is only meaningful for one evaluation of the range shuffle (its bounds come from
+    # a sample of the input), so the indexed rows are materialised once in the checkpoint folder and every
+    # branch below reads that copy. Callers number narrow projections and join wide columns back afterwards.
+    indexed = ranged.withColumn("_fx_mid", F.monotonically_increasing_id()).checkpoint()
     indexed = indexed.withColumn("_fx_task", F.shiftrightunsigned("_fx_mid", _LOCAL_BITS)).withColumn(
         "_fx_local", F.col("_fx_mid").bitwiseAND(F.lit(_LOCAL_MASK))
     )

@@ -26,9 +26,11 @@ def order_history(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """
     items = order_items(lines)
     empty = F.array().cast(items.schema["items"].dataType)
-    joined = orders.join(items.withColumnRenamed("order_id", "_oid"), orders["id"] == F.col("_oid"), "left")
-    joined = joined.withColumn("items", F.coalesce("items", empty)).drop("_oid", "item_count")
-    ranked = ordered_positions(joined, [F.col("created_at").desc(), F.col("id").asc()], ["customer_id"])
+    keys = orders.select("id", "customer_id", "created_at")
+    ranked = ordered_positions(keys, [F.col("created_at").desc(), F.col("id").asc()], ["customer_id"])
+    joined = orders.join(ranked.select(F.col("id").alias("_rid"), "position"), orders["id"] == F.col("_rid"))
+    joined = joined.join(items.withColumnRenamed("order_id", "_oid"), F.col("id") == F.col("_oid"), "left")
+    ranked = joined.withColumn("items", F.coalesce("items", empty)).drop("_oid", "_rid", "item_count")
     return ranked.select(
         "customer_id", "position", F.col("id").alias("order_id"), "order_number", "status", "subtotal",
         "grand_total", "created_at", "items",
