@@ -272,6 +272,9 @@ def search_products(tables: dict, criteria: SearchCriteria, admin: bool = False,
     total = matches.agg(F.count(F.lit(1))).scalar()
     page = paginate(matches, sort_keys(criteria.sort), criteria.page, criteria.page_size)
     page = page.withColumn("total", total).withColumn("discount", discount_percent())
+    # The page (at most 60 rows) feeds both the result and the gallery lookup; materialise it once so the
+    # catalogue is scanned for it only once.
+    page = page.checkpoint()
     page_ids = page.select(F.col("id").alias("product_id"))
     # The page has at most 60 rows, so broadcasting its ids is bounded.
     wanted = tables["product_images"].join(F.broadcast(page_ids), "product_id", "left_semi")
