@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 
-os.environ.setdefault("TZ", "UTC")
+from facetry.session import local_session
 
-from facetry.session import local_session  # noqa: E402
+# Spark hands timestamps to Python in the process's local zone; compare everything in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 
 def data_root() -> str:
