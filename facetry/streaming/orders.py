@@ -16,39 +16,50 @@ from facetry.operators import checkout
 from facetry.sources.schemas import CHECKOUTS
 
 BATCHES = "batches"
+MARKS = "marks"
 
 
-def _previous(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    path = f"{out_dir}/{BATCHES}"
+def starting_marks(tables: dict, prefix: str = ORDER_PREFIX) -> tuple[int, int, int]:
+    """(highest order number, highest order id, highest line id) of the snapshot, computed once per stream
+    start with one aggregate each (three numbers reach the driver)."""
+    orders, lines = tables["shop_orders"], tables["order_lines"]
+    number = orders.select(checkout.order_number_high_water(orders, prefix).alias("n")).limit(1).first()
+    n = number["n"] if number else 0
+    o = orders.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    line = lines.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    return int(n or 0), int(o), int(line)
+
+
+def _previous_marks(spark: SparkSession, out_dir: str, batch_id: int):
+    """Highest number and ids written by earlier batches: one small row per batch."""
     try:
-        done = spark.read.parquet(path)
+        marks = spark.read.parquet(f"{out_dir}/{MARKS}")
     except Exception:  # no batch written yet
         return None
-    return done.filter(F.col("batch_id") < batch_id)
+    return marks.filter(F.col("batch_id") < batch_id).agg(
+        F.max("number").alias("number"), F.max("order_id").alias("order_id"), F.max("line_id").alias("line_id")
+    ).first()
 
 
-def process_checkout_batch(batch: DataFrame, batch_id: int, tables: dict, out_dir: str,
+def process_checkout_batch(batch: DataFrame, batch_id: int, tables: dict, out_dir: str, start: tuple,
                            prefix: str = ORDER_PREFIX) -> None:
-    """Validate, number and write one micro-batch of checkouts (see module docstring)."""
+    """Validate, number and write one micro-batch of checkouts (see module docstring).
+
+    ``batch`` holds only seqs the stream has not seen before (its de-duplication state is checkpointed), and
+    numbers continue from ``start`` or from the marks of earlier batches, whichever is higher.
+    """
     spark = batch.sparkSession
-    orders, lines = tables["shop_orders"], tables["order_lines"]
-    rows = batch.dropDuplicates(["seq"])
-    previous = _previous(spark, out_dir, batch_id)
-    number_high = checkout.order_number_high_water(orders, prefix)
-    order_high = orders.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    line_high = lines.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    number_high, order_high, line_high = start
+    previous = _previous_marks(spark, out_dir, batch_id)
     if previous is not None:
-        rows = rows.join(previous.select("seq"), "seq", "left_anti")
-        marks = previous.agg(
-            F.max("_number").alias("n"), F.max("order_id").alias("o"),
-            F.max(F.array_max(F.transform("lines", lambda l: l["id"]))).alias("l"))
-        number_high = F.greatest(number_high, F.coalesce(marks.select("n").scalar(), F.lit(0)))
-        order_high = F.greatest(order_high, F.coalesce(marks.select("o").scalar(), F.lit(0)))
-        line_high = F.greatest(line_high, F.coalesce(marks.select("l").scalar(), F.lit(0)))
-    validated = checkout.validate_checkouts(rows, tables["shoppers"])
+        number_high = max(number_high, previous["number"] or 0)
+        order_high = max(order_high, previous["order_id"] or 0)
+        line_high = max(line_high, previous["line_id"] or 0)
+    validated = checkout.validate_checkouts(batch, tables["shoppers"])
     accepted = validated.filter(F.col("outcome") == "accepted")
-    numbered = checkout.number_checkouts(accepted, number_high, order_high, prefix)
-    headers, new_lines = checkout.split_orders(numbered, line_high)
+    numbered = checkout.number_checkouts(accepted, F.lit(number_high), F.lit(order_high), prefix).checkpoint()
+    headers, new_lines = checkout.split_orders(numbered, F.lit(line_high))
+    new_lines = new_lines.checkpoint()
     nested_lines = new_lines.groupBy(F.col("order_id").alias("_oid")).agg(
         F.array_sort(F.collect_list(F.struct(*new_lines.columns))).alias("lines"))
     results = checkout.checkout_results(validated, numbered)
@@ -61,21 +72,29 @@ def process_checkout_batch(batch: DataFrame, batch_id: int, tables: dict, out_di
         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     )
     nested.write.mode("overwrite").parquet(f"{out_dir}/{BATCHES}/batch_id={batch_id}")
+    marks = numbered.agg(F.max("_number").alias("number"), F.max("order_id").alias("order_id")).crossJoin(
+        new_lines.agg(F.max("id").alias("line_id")))
+    marks.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+        f"{out_dir}/{MARKS}/batch_id={batch_id}")
 
 
 def stream_orders(spark: SparkSession, checkouts_path: str, tables: dict, out_dir: str,
                   max_files_per_trigger: int | None = None, prefix: str = ORDER_PREFIX) -> DataFrame:
     """Run the checkout stream over everything available now, then return the per-seq results.
 
-    ``checkouts_path`` is a Parquet file or folder that receives checkout files. Output and the stream's
-    checkpoint live under ``out_dir``; rerunning with the same ``out_dir`` resumes where the stream stopped.
+    ``checkouts_path`` is a Parquet folder or path pattern that receives checkout files. Output and the
+    stream's checkpoint live under ``out_dir``; rerunning with the same ``out_dir`` resumes where the stream
+    stopped. Repeated deliveries of a seq are dropped by the stream's own de-duplication state, which has no
+    watermark because a repeat may arrive at any time.
     """
     reader = spark.readStream.schema(CHECKOUTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = reader.parquet(checkouts_path)
+    source = reader.parquet(checkouts_path).dropDuplicates(["seq"])
+    start = starting_marks(tables, prefix)
     query = (
-        source.writeStream.foreachBatch(lambda df, bid: process_checkout_batch(df, bid, tables, out_dir, prefix))
+        source.writeStream.foreachBatch(
+            lambda df, bid: process_checkout_batch(df, bid, tables, out_dir, start, prefix))
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
