@@ -7,20 +7,22 @@ owner that re-asserts its value many times is one interval, not many rows to com
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from facetry.functions.running import first_after, last_before
+
 BEFORE_ALL = -(2**62)  # seq given to snapshot assignments
 
 
 def value_intervals(assignments: DataFrame) -> DataFrame:
     """(owner, value, seq) assignments -> (owner, value, start, end): each owner's value runs; ``end`` is
-    the start of the owner's next run, NULL for the current one."""
-    by_owner = Window.partitionBy("owner").orderBy("seq")
-    changed = F.coalesce(~F.lag("value").over(by_owner).eqNullSafe(F.col("value")), F.lit(True))
-    runs = assignments.withColumn("_run", F.sum(changed.cast("int")).over(by_owner))
-    runs = runs.groupBy("owner", "_run").agg(F.min("seq").alias("start"), F.first("value").alias("value"))
-    return runs.withColumn("end", F.lead("start").over(Window.partitionBy("owner").orderBy("start"))).drop("_run")
+    the start of the owner's next run, NULL for the current one. seq must be unique per owner."""
+    wrapped = assignments.withColumn("_fx_v", F.struct(F.col("value").alias("v")))
+    with_prev = last_before(wrapped, ["owner"], "seq", "_fx_v", "_fx_prev")
+    starts = with_prev.filter(F.col("_fx_prev").isNull() | ~F.col("_fx_prev.v").eqNullSafe(F.col("value")))
+    starts = first_after(starts.withColumn("_fx_s", F.col("seq")), ["owner"], "seq", "_fx_s", "end")
+    return starts.select("owner", "value", F.col("seq").alias("start"), "end")
 
 
 def held_by_others(tested: DataFrame, assignments: DataFrame) -> DataFrame:
