@@ -94,12 +94,14 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         places = {kind: k for k, kind in enumerate((*KINDS, *(f"like_{kind}" for kind in KINDS)))}
         rank = F.create_map(*[F.lit(x) for pair in places.items() for x in pair])
-        ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start, rank[s.kind], s.end, s.kind)))
+        ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], rank[s["kind"]], s["end"], s["kind"])))
         return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     found = find_credentials(_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("known", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined(F.col("known")), 256).alias("base_sha256"),
+    def count(kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(kind) for kind in KINDS], F.sha2(joined(F.col("known")), 256).alias("base_sha256"),
                         joined(F.concat("known", "learnt")).alias("spans"))
 
 
