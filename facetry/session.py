@@ -31,26 +31,26 @@ def local_session(cores: int = 8, app: str = "facetry", checkpoint_dir: str | No
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir:
-        ensure_checkpoint_dir(spark, checkpoint_dir)
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the session, if any."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    return spark.sparkContext.getCheckpointDir()
+def prepare_session(spark: SparkSession) -> None:
+    """Read times as UTC, and name a checkpoint folder beside the warehouse if the session has none."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    checkpoint_dir(spark)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Return the session's checkpoint folder; set ``fallback`` only when none is configured."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder that the session names, or else one under its warehouse."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    spark.sparkContext.setCheckpointDir(configured or fallback)
-    return spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(configured or f"{warehouse}/facetry-checkpoints")
+        current = spark.sparkContext.getCheckpointDir()
+    return configured or current
 
 
 def output_root(spark: SparkSession) -> str:
@@ -58,12 +58,7 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.facetry.outputDir", None)
     if configured:
         return configured.rstrip("/")
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "No shared output folder: set spark.checkpoint.dir (or spark.facetry.outputDir) on the session"
-        )
-    return base.rstrip("/") + "/facetry-output"
+    return checkpoint_dir(spark).rstrip("/") + "/facetry-output"
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:

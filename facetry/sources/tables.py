@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from facetry.session import prepare_session
 from facetry.sources.schemas import ALL_TABLES, SNAPSHOT_TABLES
 
 
@@ -52,6 +53,7 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Scan one table with its declared schema after checking the stored one."""
     declared = schema or ALL_TABLES[name]
+    prepare_session(spark)
     path = table_path(data_dir, name)
     check_schema(name, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
