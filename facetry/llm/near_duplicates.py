@@ -39,7 +39,8 @@ def _close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
         "f", "half", "value", F.explode(F.lit(_ball(32, radius))).alias("flip")).select(
         "f", (F.col("value").bitwiseXOR(F.col("flip")) * 2 + F.col("half")).alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = materialise(keyed.join(shared, "key"), "close-keys")
+    # Sizes are estimated without the rows that the balls add, so the join must not be left to them.
+    members = materialise(keyed.hint("merge").join(shared, "key"), "close-keys")
     few = members.where(F.col("n") <= DENSE)
     pairs = few.select("key", F.col("f").alias("a")).join(few.select("key", F.col("f").alias("b")), "key").where(
         (F.col("a") > F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)).select("a", "b")
@@ -49,7 +50,7 @@ def _close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     points = dense.select("f", F.explode(F.lit(_ball(64, max_distance // 2))).alias("flip")).select(
         "f", F.col("f").bitwiseXOR(F.col("flip")).alias("point"))
     nearest = points.groupBy("point").agg(F.min("f").alias("b"), F.max("f").alias("top")).where("b < top")
-    return pairs.union(points.join(nearest, "point").where("f > b").select(F.col("f").alias("a"), "b").distinct())
+    return pairs.union(points.hint("merge").join(nearest, "point").where("f > b").select(F.col("f").alias("a"), "b").distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
