@@ -7,6 +7,8 @@ owner that re-asserts its value many times is one interval, not many rows to com
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,18 +38,36 @@ def held_by_others(tested: DataFrame, assignments: DataFrame) -> DataFrame:
     ).select("seq").distinct()
 
 
-def refuse_taken(tested: DataFrame, seeds: DataFrame, passes: int = 3) -> DataFrame:
-    """``seq`` of tested (seq, owner, value) changes refused because another owner holds the value.
+def settle(judge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Repeat ``judge`` (the refused ``seq`` values, given those of the pass before) until its answer stays the same.
+
+    Whether a change is refused depends only on earlier changes, so each pass settles at least the next one in every
+    chain, and the answer that stays is the one of applying the changes in order.
+    """
+    refused, before = None, None
+    while True:
+        refused = judge(refused).checkpoint()
+        state = refused.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(seq))")).first()
+        if state == before:
+            return refused
+        before = state
+
+
+def without(rows: DataFrame, refused: DataFrame | None) -> DataFrame:
+    return rows if refused is None else rows.join(refused, "seq", "left_anti")
+
+
+def taken_from_others(tested: DataFrame, seeds: DataFrame, refused: DataFrame | None) -> DataFrame:
+    """One pass: ``seq`` of tested changes whose value is held, if all changes but the ``refused`` ones are applied."""
+    held = seeds.join(tested.select("value").distinct(), "value", "left_semi").select(
+        "owner", "value", F.lit(BEFORE_ALL).cast("bigint").alias("seq"))
+    return held_by_others(tested, held.unionByName(without(tested, refused).select("owner", "value", "seq")))
+
+
+def refuse_taken(tested: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``seq`` of tested (seq, owner, value) changes refused because another owner holds the value at that moment.
 
-    Accepted changes move their owner to the new value, which can free or take values for later changes.
-    The acceptance of each change depends only on earlier ones, so repeating "accept what is not held given
-    the previous pass's acceptances" converges to the in-order answer; ``passes`` bounds the repetitions
-    (exact for dependency chains up to that length).
+    ``seeds`` are the (owner, value) pairs held at the start. An accepted change moves its owner to the new value,
+    which frees the old one for later changes.
     """
-    seeds = seeds.select("owner", "value", F.lit(BEFORE_ALL).cast("bigint").alias("seq"))
-    accepted = tested
-    refused = None
-    for _ in range(passes):
-        refused = held_by_others(tested, seeds.unionByName(accepted.select("owner", "value", "seq")))
-        accepted = tested.join(refused, "seq", "left_anti")
-    return refused
+    return settle(lambda refused: taken_from_others(tested, seeds, refused))

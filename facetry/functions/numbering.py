@@ -30,8 +30,8 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 
 
 def ordered_positions(df: DataFrame, order_by: list[Column], group_by: list[str] | tuple = (),
-                      name: str = "position") -> DataFrame:
-    """Add ``name`` (int, from 1): the row's position in ``order_by`` within its ``group_by`` group."""
+                      name: str = "position", kind: str = "int") -> DataFrame:
+    """Add ``name`` (of type ``kind``, from 1): the row's position in ``order_by`` within its ``group_by`` group."""
     group_by = list(group_by)
     sort_keys = [F.col(g).asc_nulls_first() for g in group_by] + list(order_by)
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -58,7 +58,7 @@ def ordered_positions(df: DataFrame, order_by: list[Column], group_by: list[str]
         position = F.col("_fx_gidx") - F.col("_fx_first") + 1
     else:
         position = F.col("_fx_gidx") + 1
-    return globally.withColumn(name, position.cast("int")).drop(
+    return globally.withColumn(name, position.cast(kind)).drop(
         "_fx_mid", "_fx_task", "_fx_local", "_fx_start", "_fx_gidx", "_fx_first"
     )
 
@@ -68,16 +68,7 @@ def assign_ids(df: DataFrame, order_by: list[Column], start, name: str = "id") -
 
     Pass the table's current high-water mark as ``start`` so new ids never reuse old ones.
     """
-    numbered = ordered_positions(df, order_by, (), "_fx_pos")
+    numbered = ordered_positions(df, order_by, (), "_fx_pos", "bigint")
     start_col = start if isinstance(start, Column) else F.lit(start)
     return numbered.withColumn(name, (start_col + F.col("_fx_pos")).cast("bigint")).drop("_fx_pos")
 
-
-def max_id(df: DataFrame, column: str = "id") -> DataFrame:
-    """One-row table holding the table's largest id, 0 when empty (the high-water mark)."""
-    return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint").alias("_fx_high"))
-
-
-def with_high_water(df: DataFrame, table: DataFrame, column: str = "id") -> DataFrame:
-    """Attach ``_fx_high`` (the largest ``column`` of ``table``) to every row via a one-row broadcast."""
-    return df.crossJoin(F.broadcast(max_id(table, column)))

@@ -160,10 +160,9 @@ def apply_fields(row: dict, body: dict) -> None:
 def patches(products: list[dict], changes: list[dict], op="patch", require_name=False, allow_insert=False):
     """Replay patches (or saves). Returns (table by id, rejects {seq: reason}, touched ids, new ids)."""
     table = {p["id"]: dict(p) for p in products}
-    snapshot_slugs = {}
+    holders = {}
     for p in products:
-        snapshot_slugs.setdefault(p["slug"], set()).add(p["id"])
-    claims = {}
+        holders.setdefault(p["slug"], set()).add(p["id"])
     rejects, touched, new_ids = {}, set(), set()
     for c in distinct_by_seq(changes):
         if c["op"] != op:
@@ -192,12 +191,12 @@ def patches(products: list[dict], changes: list[dict], op="patch", require_name=
             src = body["slug"] if isinstance(body.get("slug"), str) and body["slug"] != "" else (
                 body["name"] if isinstance(body.get("name"), str) else (current or {}).get("name"))
             slug = slugify(src)
-            holders = snapshot_slugs.get(slug, set()) - {pid}
-            owner = claims.get(slug)
-            if holders or (owner is not None and owner != pid):
+            if holders.get(slug, set()) - {pid}:
                 rejects[c["seq"]] = "slug_taken"
                 continue
-            claims.setdefault(slug, pid)
+            if current is not None:
+                holders[current["slug"]].discard(pid)
+            holders.setdefault(slug, set()).add(pid)
         if current is None:
             current = table[pid] = {"id": pid, "name": "", "slug": pid, "brand": "House Label",
                                     "price": Decimal("0.00"), "old_price": None, "stock_qty": 0,
