@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetry.operators import catalog, orders, quality
-from facetry.session import new_output_dir
+from facetry.session import new_output_dir, prepare_session
 from facetry.sources.feeds import write_json_lines
+from facetry.sources.media import media_intake
 from facetry.sources.schemas import ALL_TABLES, SNAPSHOT_TABLES
 from facetry.sources.tables import load_tables, table_inventory, write_snapshot
 
@@ -45,3 +46,16 @@ def export_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                                new_output_dir(spark, "order_feed"), "id")
     return docs.drop("document").join(written.withColumnRenamed("id", "order_id"), "order_id").select(
         "order_id", "customer_id", "item_count", "document")
+
+
+def screen_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen every uploaded image file: its storage path if its request is accepted, or the reason if not.
+
+    A path sent twice in one request is one file.
+    """
+    prepare_session(spark)
+    uploads = spark.read.parquet(f"{data_dir}/media_uploads.parquet").dropDuplicates(["request_id", "path"])
+    accepted, rejects = media_intake(uploads.select("request_id", "path", "length"), uploads.drop("length"))
+    nothing = F.lit(None).cast("string")
+    return accepted.select("request_id", "path", F.lit("accepted").alias("outcome"), "storage_path", nothing.alias("reason")).unionByName(
+        rejects.select("request_id", "path", F.lit("rejected").alias("outcome"), nothing.alias("storage_path"), "reason"))

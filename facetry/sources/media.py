@@ -32,6 +32,7 @@ def _safe_segment(c, fallback: str):
 
 def media_intake(files: DataFrame, manifest: DataFrame):
     """Screen uploads. ``manifest``: (request_id, path, mime_type, entity_type, product_id, folder, event_ts).
+    ``files`` has (path, length), and request_id where a path may be uploaded by several requests.
 
     A file fails on an undeclared or unsupported type ('unsupported_type'), on a size over 10 MiB
     ('too_large') or when it is missing from the folder ('missing_file'). A product request takes at most 20
@@ -41,7 +42,8 @@ def media_intake(files: DataFrame, manifest: DataFrame):
     Returns (accepted (request_id, path, entity_type, product_id, storage_path, event_ts), rejects
     (request_id, path, reason)).
     """
-    rows = manifest.join(files.select("path", "length"), "path", "left")
+    keys = [c for c in ("request_id", "path") if c in files.columns]
+    rows = manifest.join(files.select(*keys, "length"), keys, "left")
     file_problem = (
         F.when(F.col("length").isNull(), F.lit("missing_file"))
         .when(~F.coalesce(F.col("mime_type").isin(*ALLOWED_TYPES), F.lit(False)), F.lit("unsupported_type"))
