@@ -4,15 +4,20 @@ Two fingerprints that differ in at most d of 64 bits differ in at most d/2 bits
 is therefore stored under every value close to it (a small Hamming ball), on both sides of the match, so that such
 halves share a key of 32 bits. Only fingerprints with a common key are compared in full.
 
-Equal fingerprints count once. A key with very many fingerprints is not expanded into pairs: its members are linked
-through the points between them, which costs a fixed number of rows per member and loses no link.
+Equal fingerprints count once. Links are gathered so that large groups of near copies cost a fixed number of rows per
+member and still lose no link:
+
+1. under each key, every member is compared with the smallest one, and those links are joined into groups;
+2. members of different groups under one key are compared with each other;
+3. a key with very many members in several groups is not expanded into pairs: its members are linked through the points
+   between them.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetry.llm.components import connected_components
@@ -29,8 +34,8 @@ def _ball(bits: int, radius: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def _close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
-    """``a, b``: links between different fingerprints at most ``max_distance`` bits apart, enough to connect all."""
+def _members(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``f, key, least``: fingerprints under each key that holds several, with the smallest of them."""
     radius = -(-max_distance // 4)
     halves = F.explode(F.array(
         F.struct(F.lit(0).alias("half"), F.col("f").bitwiseAND(0xFFFFFFFF).alias("value")),
@@ -38,19 +43,38 @@ def _close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     keyed = prints.select("f", halves.alias("h")).select("f", F.col("h.half").alias("half"), "h.value").select(
         "f", "half", "value", F.explode(F.lit(_ball(32, radius))).alias("flip")).select(
         "f", (F.col("value").bitwiseXOR(F.col("flip")) * 2 + F.col("half")).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = keyed.groupBy("key").agg(F.min("f").alias("least"), F.max("f").alias("top")).where("least < top")
     # Sizes are estimated without the rows that the balls add, so the join must not be left to them.
-    members = materialise(keyed.hint("merge").join(shared, "key"), "close-keys")
-    few = members.where(F.col("n") <= DENSE)
-    pairs = few.select("key", F.col("f").alias("a")).join(few.select("key", F.col("f").alias("b")), "key").where(
-        (F.col("a") > F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)).select("a", "b")
-    dense = members.where(F.col("n") > DENSE).select("f").distinct()
-    if dense.isEmpty():
-        return pairs
-    points = dense.select("f", F.explode(F.lit(_ball(64, max_distance // 2))).alias("flip")).select(
-        "f", F.col("f").bitwiseXOR(F.col("flip")).alias("point"))
-    nearest = points.groupBy("point").agg(F.min("f").alias("b"), F.max("f").alias("top")).where("b < top")
-    return pairs.union(points.hint("merge").join(nearest, "point").where("f > b").select(F.col("f").alias("a"), "b").distinct())
+    return materialise(keyed.hint("merge").join(shared.drop("top"), "key"), "close-keys")
+
+
+def _links_between(members: DataFrame, groups: DataFrame, max_distance: int) -> DataFrame:
+    """``a, b``: links that join different ``groups`` of fingerprints, enough to connect all that are close."""
+    placed = members.join(groups, members.f == groups.node, "left").select(
+        "f", "key", F.coalesce("component", "f").alias("component"))
+    split = placed.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rest = materialise(placed.join(split.select("key", "n"), "key"), "split-keys")
+    few = rest.where(F.col("n") <= DENSE)
+    pairs = few.select("key", F.col("f").alias("a"), F.col("component").alias("of_a")).join(
+        few.select("key", F.col("f").alias("b"), F.col("component").alias("of_b")), "key").where(
+        (F.col("of_a") > F.col("of_b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)).select("a", "b")
+    # Two fingerprints are close exactly if some point is at most half the distance from both. Few fingerprints can be
+    # so near to one point, so no point is crowded.
+    points = rest.where(F.col("n") > DENSE).select("f").distinct().select(
+        "f", F.explode(F.lit(_ball(64, max_distance // 2))).alias("flip")).select(
+        F.col("f").alias("a"), F.col("f").bitwiseXOR(F.col("flip")).alias("point"))
+    through = points.select("a", F.min("a").over(Window.partitionBy("point")).alias("b")).where("a > b").distinct()
+    return pairs.union(through)
+
+
+def close_groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``node, component`` for the distinct fingerprints ``f`` that have another at most ``max_distance`` bits away."""
+    members = _members(prints, max_distance)
+    stars = members.where((F.col("f") > F.col("least")) & (
+        F.bit_count(F.col("f").bitwiseXOR(F.col("least"))) <= max_distance)).select(F.col("f").alias("a"), F.col("least").alias("b"))
+    groups = connected_components(stars)
+    return connected_components(_links_between(members, groups, max_distance).union(groups))
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -65,7 +89,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
         raise ValueError("max_distance must be even")
     prints = materialise(fingerprint_documents(documents, shingle_words), "fingerprints")
     distinct = prints.groupBy(F.col("fingerprint").alias("f")).agg(F.min("doc_id").alias("first"))
-    groups = connected_components(_close_pairs(distinct.select("f"), max_distance))
+    groups = close_groups(distinct.select("f"), max_distance)
     named = distinct.join(groups, distinct.f == groups.node, "left").select(
         "f", "first", F.coalesce("component", "f").alias("component"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))

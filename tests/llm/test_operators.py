@@ -20,7 +20,7 @@ from facetry.llm.exact_copies import exact_copies
 from facetry.llm.formats import Format
 from facetry.llm.language_model import score_documents
 from facetry.llm.line_spread import drop_widespread_lines
-from facetry.llm.near_duplicates import near_duplicate_groups
+from facetry.llm.near_duplicates import close_groups, near_duplicate_groups
 from facetry.llm.packing import pack_documents
 from facetry.llm.quality import score_quality
 from facetry.llm.token_files import pack_planes, read_token_files, unpack_planes, write_token_files
@@ -91,6 +91,26 @@ def test_near_duplicates(documents, rows, empty, monkeypatch):
     assert near_duplicate_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("dense", [0, 256])
+def test_close_fingerprints_keep_every_link(spark, monkeypatch, dense):
+    """Clouds of fingerprints around a few centres, many of them joined only by chains of links."""
+    monkeypatch.setattr("facetry.llm.near_duplicates.DENSE", dense)
+    rng = np.random.default_rng(11)
+    prints = set()
+    for centre in rng.integers(-(2**63), 2**63, 5):
+        for flips in rng.integers(1, 7, 60):
+            mask = sum(1 << int(bit) for bit in rng.choice(64, flips, replace=False))
+            prints.add(int(np.uint64((int(centre) % 2**64) ^ mask).astype(np.int64)))
+    want = {f: f for f in prints}
+    for _ in prints:
+        want = {f: min(want[g] for g in prints if bin((f ^ g) % 2**64).count("1") <= 4) for f in prints}
+        if all(want[want[f]] == want[f] for f in prints) and all(
+                want[f] == want[g] for f in prints for g in prints if bin((f ^ g) % 2**64).count("1") <= 4):
+            break
+    got = {r.node: r.component for r in close_groups(spark.createDataFrame([(f,) for f in prints], "f long"), 4).collect()}
+    assert {f: got.get(f, f) for f in prints} == want
+
+
 def test_contamination(spark, documents, rows, empty):
     items = [(1, rows[8][1][100:300]), (2, "One"), (3, None), (4, ""), (5, "naïve x the"), (6, sentence(99, 30)), (7, rows[20][1])]
     find = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
