@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -287,6 +288,30 @@ def search_products(tables: dict, criteria: SearchCriteria, admin: bool = False,
     return result.orderBy("position")
 
 
+def filter_results(products: DataFrame, categories: DataFrame, collections: DataFrame, requests: dict[str, SearchCriteria]) -> DataFrame:
+    """``request, page, position, product_id, total``: every page of every named storefront search."""
+    enriched = enrich_products(products, categories, collections)
+
+    def matches(name: str, criteria: SearchCriteria) -> DataFrame:
+        # One number that rises in the requested order, so that all requests are numbered in one pass.
+        place = {
+            "price-asc": F.col("price"), "price-desc": -F.col("price"), "rating": -F.col("rating"),
+            "discount": -discount_percent(),
+        }.get(criteria.sort, -F.unix_micros("created_at"))
+        size = page_bounds(1, criteria.page_size)[1]
+        return matching_products(enriched, criteria).select(
+            F.lit(name).alias("request"), F.lit(size).alias("_size"), place.cast("decimal(22,2)").alias("_place"),
+            F.col("id").alias("product_id"))
+
+    found = reduce(DataFrame.unionByName, [matches(name, criteria) for name, criteria in requests.items()])
+    numbered = ordered_positions(found, [F.col("_place").asc_nulls_last(), F.col("product_id").asc()], ["request"], "_n", "bigint")
+    totals = numbered.groupBy("request").agg(F.max("_n").alias("total"))
+    before = F.col("_n") - 1
+    return numbered.join(totals, "request").select(
+        "request", (F.floor(before / F.col("_size")) + 1).cast("int").alias("page"),
+        (before % F.col("_size") + 1).cast("int").alias("position"), "product_id", "total")
+
+
 # ------------------------------------------------------------------------------------------- facets
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +83,20 @@ def customer_spend(shoppers: DataFrame, orders: DataFrame, term: str | None = No
     return ranked.withColumn("position", F.col("position").cast("bigint"))
 
 
+def customer_search_lists(shoppers: DataFrame, orders: DataFrame, terms: list[str]) -> DataFrame:
+    """``term, position, id, full_name, order_count, total_spent``: the customers that each search term finds, latest
+    login first."""
+    from facetry.operators.customers import search_customers
+
+    found = reduce(DataFrame.unionByName, [
+        search_customers(shoppers, term).select(F.lit(term).alias("term"), "id", "full_name", "last_login") for term in terms])
+    ranked = ordered_positions(found, [F.col("last_login").desc(), F.col("id").asc()], ["term"], kind="bigint")
+    spend = spend_per_customer(orders).withColumnRenamed("customer_id", "id")
+    return ranked.join(spend, "id", "left").select(
+        "term", "position", "id", "full_name", F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
+        F.coalesce("total_spent", F.lit(0)).cast("decimal(20,2)").alias("total_spent"))
+
+
 def customer_details(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each customer's profile plus {id, order_number, status, grand_total, created_at} per order,
     newest first ([] when none)."""

@@ -13,21 +13,25 @@ from facetry.sources.tables import load_tables, write_snapshot
 
 def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import catalogue files, apply the product feed, the checkout feed and the account feed, write the next
-    snapshot to a new folder and audit it. Returns (table_name, rows_written, violations) per table."""
+    snapshot to a new folder and audit it. Everything refused is written beside it, as (feed, seq, reason), with the report
+    of the imports. Returns (table_name, rows_written, violations) per table."""
     t = load_tables(spark, data_dir)
-    catalog, _, _ = imports.import_catalog(t, t["catalog_imports"])
+    catalog, import_report, unreadable = imports.import_catalog(t, t["catalog_imports"])
     cats, cols = catalog["categories"].checkpoint(), catalog["collections"].checkpoint()
-    prods, images, _ = products.apply_product_changes(catalog["products"].checkpoint(),
+    prods, images, edits = products.apply_product_changes(catalog["products"].checkpoint(),
                                                       catalog["product_images"].checkpoint(), t["product_changes"])
     prods, images = prods.checkpoint(), images.checkpoint()
-    orders, lines, _, _ = checkout.place_orders(t, t["checkouts"])
-    shoppers, _, _ = accounts.apply_logins(t["shoppers"], t["account_events"])
-    shoppers, _, _ = accounts.update_profiles(shoppers.checkpoint(), t["account_events"])
-    shoppers = shoppers.checkpoint()
-    addresses = accounts.apply_address_events(t["addresses"], t["account_events"], shoppers)["addresses"]
+    orders, lines, _, refused_orders = checkout.place_orders(t, t["checkouts"])
+    shoppers, addresses, refused_events = accounts.apply_account_events(t["shoppers"], t["addresses"], t["account_events"])
     nxt = {"categories": cats, "collections": cols, "products": prods, "product_images": images,
            "shoppers": shoppers, "addresses": addresses, "shop_orders": orders, "order_lines": lines}
     out = new_output_dir(spark, "nightly")
+    refused = {"product_changes": edits.where("outcome <> 'applied'").withColumn("reason", F.coalesce("reason", "outcome")),
+               "checkouts": refused_orders, "account_events": refused_events}
+    for feed, rows in refused.items():
+        rows.select(F.lit(feed).alias("feed"), "seq", "reason").write.mode("append").parquet(f"{out}/rejects")
+    import_report.write.parquet(f"{out}/import_report")
+    unreadable.write.parquet(f"{out}/unreadable_imports")
     written = write_snapshot({name: nxt[name] for name in SNAPSHOT_TABLES}, f"{out}/snapshot")
     reread = load_tables(spark, f"{out}/snapshot", SNAPSHOT_TABLES)
     audit = quality.check_constraints(reread).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))

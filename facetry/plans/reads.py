@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetry.operators import catalog, customers, galleries, orders, recommend
+from facetry.operators import catalog, customers, galleries, orders, recommend, reports
 from facetry.sources.tables import load_tables, read_table
 
 CATALOG = ("products", "categories", "collections", "product_images")
@@ -194,3 +194,44 @@ def repair_galleries(spark: SparkSession, data_dir: str) -> DataFrame:
     new_images, changed = galleries.repair_galleries(images)
     return publish(spark, "repair_galleries", {"product_images": new_images},
                    changed.select("id", "product_id", "display_order", "is_thumbnail"))
+
+
+# Storefront filter pages that the shop links to, by name.
+SHOP_FILTERS = {
+    "gold": catalog.SearchCriteria(categories=("rings", "necklaces"), materials=("Gold", "Rose Gold"), sort="price-desc"),
+    "gifts": catalog.SearchCriteria(occasions=("gift", "festive"), min_price=1000, max_price=5000),
+    "rated": catalog.SearchCriteria(collections=("moonlit", "noir", "temple-gold"), min_rating=4.5, sort="rating"),
+    "pale": catalog.SearchCriteria(stones=("Pearl", "Opal"), colors=("White", "Rose"), sort="price-asc"),
+    "picks": catalog.SearchCriteria(best_seller=True, trending=False),
+}
+CUSTOMER_TERMS = ["rao", "JOSÉ", "@example.org", "+91 98", "d_s"]
+
+
+def shop_filter_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result page of the shop's filter links."""
+    t = _tables(spark, data_dir, ("products", "categories", "collections"))
+    return catalog.filter_results(t["products"], t["categories"], t["collections"], SHOP_FILTERS)
+
+
+def customer_search_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The admin customer list for several search terms at once."""
+    t = _tables(spark, data_dir, ("shoppers", "shop_orders"))
+    return orders.customer_search_lists(t["shoppers"], t["shop_orders"], CUSTOMER_TERMS)
+
+
+def audit_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose amounts do not add up."""
+    t = _tables(spark, data_dir, ("shop_orders", "order_lines"))
+    return reports.audit_order_totals(t["shop_orders"], t["order_lines"])
+
+
+def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales report per month, category and order status."""
+    t = _tables(spark, data_dir, ("shop_orders", "order_lines", "products", "categories"))
+    return reports.monthly_category_sales(t["shop_orders"], t["order_lines"], t["products"], t["categories"])
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations from what customers order together."""
+    t = _tables(spark, data_dir, ("order_lines", "products"))
+    return reports.bought_together(t["order_lines"], t["products"])

@@ -155,6 +155,38 @@ def profiles(shoppers, events):
     return people, rejected, touched
 
 
+def people(shoppers, events, placeholder="Customer"):
+    """Replay logins and profile edits together. Returns (accounts by email, rejected {seq: reason})."""
+    by_email = {s["email"]: dict(s) for s in shoppers}
+    by_id = {p["id"]: p for p in by_email.values()}
+    holders = {p["google_id"]: p["email"] for p in by_email.values()}
+    rejected, next_id = {}, max(by_id, default=0) + 1
+    for e in distinct_by_seq(events):
+        if e["kind"] == "login":
+            email, google = e["email"], e["google_id"]
+            if email is None or (google is not None and holders.get(google, email) != email):
+                rejected[e["seq"]] = "missing_email" if email is None else "google_id_taken"
+                continue
+            if email not in by_email:
+                by_email[email] = by_id[next_id] = {"id": next_id, "email": email, "phone": None, "status": "active",
+                                                    "google_id": google}
+                next_id += 1
+            p = by_email[email]
+            holders.pop(p["google_id"], None)
+            holders[google] = email
+            p.update(google_id=google, updated_at=e["event_ts"],
+                     full_name=placeholder if e["full_name"] is None else e["full_name"])
+        elif e["kind"] == "profile_edit":
+            why = gate({i: p["status"] for i, p in by_id.items() if i == e["customer_id"]}, e["customer_id"])
+            if why:
+                rejected[e["seq"]] = why
+                continue
+            p, name, phone = by_id[e["customer_id"]], trim(e["full_name"]), trim(e["phone"])
+            p.update(phone=None if blank(phone) else phone, updated_at=e["event_ts"],
+                     full_name=p["full_name"] if blank(name) else name)
+    return by_email, rejected
+
+
 def checkouts(checkout_rows, shoppers, orders, prefix="OR"):
     status = {s["id"]: s["status"] for s in shoppers}
     high = 0

@@ -71,6 +71,19 @@ def test_profile_edits_match_replay(spark, request, folder):
     assert {r["seq"]: r["reason"] for r in rejects.collect()} == rejected
 
 
+def test_whole_account_feed_matches_replay(spark, sf001):
+    """Logins and edits of one account overwrite each other in seq order."""
+    t = load_tables(spark, sf001, ("account_events", "shoppers", "addresses"))
+    shoppers, _, rejects = accounts.apply_account_events(t["shoppers"], t["addresses"], t["account_events"])
+    raw = _inputs(sf001, "account_events", "shoppers")
+    want, rejected = models.people(raw["shoppers"], raw["account_events"])
+    cols = ["id", "email", "full_name", "phone", "updated_at"]
+    assert sorted(normalize([r[c] for c in cols]) for r in shoppers.collect()) == sorted(
+        normalize([p[c] for c in cols]) for p in want.values())
+    people_events = {e["seq"] for e in raw["account_events"] if e["kind"] in ("login", "profile_edit")}
+    assert {r["seq"]: r["reason"] for r in rejects.collect() if r["seq"] in people_events} == rejected
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_checkouts_match_replay(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
