@@ -89,7 +89,8 @@ def filter_discount(df: DataFrame, min_discount=None) -> DataFrame:
 
 
 TEXT_SEARCH_COLUMNS = ("name", "sku", "material", "stone", "category_name")
-MAX_SEARCH_TERMS = 10_000
+#: Characters of a search term by which it is looked up in the catalogue's texts.
+GROUP_LETTERS = 3
 
 
 def filter_text(df: DataFrame, term: str | None) -> DataFrame:
@@ -398,29 +399,42 @@ def list_taxonomy(df: DataFrame, include_hidden: bool = False, base_url: str = U
     return ordered_positions(rows, [F.col("display_order").asc(), F.col("name").asc(), F.col("id").asc()])
 
 
+def _letter_groups(text: Column, size: Column) -> Column:
+    """The distinct runs of ``size`` characters in ``text``; of size 0 there is one, the empty text."""
+    starts = F.sequence(F.lit(1), F.length(text) - size + 1)
+    return F.when(F.length(text) >= size, F.array_distinct(F.transform(starts, lambda at: F.substring(text, at, size))))
+
+
 def search_text_matches(products: DataFrame, categories: DataFrame, terms: DataFrame,
                         only_published: bool = True) -> DataFrame:
-    """(term, product_id) for every published product each search term matches.
+    """(term, product_id) for every published product each search term matches, once each.
 
-    Each (product, term) pair is one ILIKE test on the five searchable fields, so the term list is broadcast
-    and the product side is never shuffled. The term list must hold at most ``MAX_SEARCH_TERMS`` rows; that
-    bound is checked before broadcasting.
+    A text that matches a term holds every letter group of the term's longest part without wildcards. Terms
+    therefore meet only the texts that hold their rarest group, and ILIKE decides on those. Each distinct text
+    is tested once, however many products have it. An empty term matches every product with a text; a null
+    term matches none.
     """
-    if terms.limit(MAX_SEARCH_TERMS + 1).count() > MAX_SEARCH_TERMS:
-        raise ValueError(f"at most {MAX_SEARCH_TERMS} search terms per run")
     cats = categories.select(F.col("id").alias("category_ref_id"), F.col("name").alias("category_name"))
     visible = filter_published(products, only_published).join(
-        cats, F.col("category_id") == F.col("category_ref_id"), "left"
-    ).select("id", "name", "sku", "material", "stone", "category_name")
-    patterns = terms.select(
-        "term",
-        F.concat(F.lit("%"), F.regexp_replace("term", r"\\(?![%_\\])", ""), F.lit("%")).alias("_pattern"),
-    )
-    cond = None
-    for c in TEXT_SEARCH_COLUMNS:
-        test = F.coalesce(F.ilike(F.col(c), F.col("_pattern")), F.lit(False))
-        cond = test if cond is None else cond | test
-    return visible.join(F.broadcast(patterns), cond, "inner").select("term", F.col("id").alias("product_id"))
+        cats, F.col("category_id") == F.col("category_ref_id"), "left")
+    fields = visible.select("id", F.explode(F.array(*TEXT_SEARCH_COLUMNS)).alias("text")).where("text IS NOT NULL")
+    sizes = [_letter_groups(F.lower("text"), F.lit(size)) for size in range(GROUP_LETTERS + 1)]
+    groups = fields.select("text").distinct().select("text", F.explode(F.array(*sizes)).alias("_of_size")).select(
+        "text", F.explode("_of_size").alias("_group"))
+
+    # A backslash that escapes no wildcard has no meaning in a term.
+    escaped = F.regexp_replace("term", r"(\\[%_\\])|\\", "$1")
+    patterns = terms.where("term IS NOT NULL").select("term").distinct().select(
+        "term", F.concat(F.lit("%"), escaped, F.lit("%")).alias("_pattern"))
+    plain_parts = F.split(F.lower("_pattern"), r"\\.|[%_]")
+    longest = F.aggregate(plain_parts, F.lit(""), lambda best, part: F.when(F.length(part) > F.length(best), part).otherwise(best))
+    wanted = patterns.withColumn("_part", longest).select(
+        "term", "_pattern", F.explode(_letter_groups(F.col("_part"), F.least(F.length("_part"), F.lit(GROUP_LETTERS)))).alias("_group"))
+    sized = groups.groupBy("_group").agg(F.count(F.lit(1)).alias("_texts"))
+    rarest = wanted.join(sized, "_group").groupBy("term", "_pattern").agg(F.min(F.struct("_texts", "_group")).alias("_rarest")).select(
+        "term", "_pattern", F.col("_rarest._group").alias("_group"))
+    matched = groups.join(rarest, "_group").where(F.ilike(F.col("text"), F.col("_pattern"))).select("term", "text")
+    return matched.join(fields, "text").select("term", F.col("id").alias("product_id")).distinct()
 
 
 # camelCase key and source column of every public product field, in document order.
