@@ -7,12 +7,17 @@ encoded once per worker instead of once per occurrence.
 Cuts: before white space that follows something else; on both sides of white space other than a blank that comes
 right before something else, as it joins neither; and between an ASCII letter and ASCII punctuation. Both tokenizer families this module is
 used with (byte-level parts with a leading blank, and lower-cased parts without white space) split there.
+
+A tokenizer takes its added tokens, such as an end-of-text mark, out of a text before anything else. Each is a piece
+here, and the text between two of them is cut like a text of its own.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +56,7 @@ def _cuts(block: Block) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes columns with the tokenizer in ``path``; special tokens in a text count as ordinary text."""
+    """Encodes columns with the tokenizer in ``path``; added tokens in a text get their own ids, as the tokenizer does."""
 
     #: Stands between words encoded in one call. It never joins letters, and is one id in any vocabulary.
     MARK = " |"
@@ -60,7 +65,12 @@ class PieceEncoder:
         # Spark runs one task per core, and threads started in a forked worker would wait for ever.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if any(t.normalized or t.single_word or t.lstrip or t.rstrip for t in added):
+            raise ValueError(f"{path} has added tokens that are not matched exactly as written")
+        #: The longest of the added tokens that begin at one place counts.
+        self.added = sorted((t.content.encode() for t in added), key=len, reverse=True)
+        self.find_added = re.compile(b"|".join(map(re.escape, self.added)))
         (self.mark,) = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
@@ -97,9 +107,22 @@ class PieceEncoder:
                 del known[p]
         return places
 
+    def _piece_starts(self, block: Block) -> np.ndarray:
+        """Byte positions at which a new piece begins, with each added token as one piece."""
+        data = block.data.tobytes()
+        if not any(token in data for token in self.added):
+            return _cuts(block)
+        spans = np.array([at for a, b in pairwise(block.offsets.tolist())
+                          for found in self.find_added.finditer(data, a, b) for at in found.span()], np.int64)
+        cuts = _cuts(Block(block.first, block.data, np.union1d(block.offsets, spans)))
+        before = np.searchsorted(spans, cuts, side="right")
+        inside = before % 2 == 1
+        inside[inside] = spans[before[inside] - 1] < cuts[inside]
+        return cuts[~inside]
+
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows one after another, and where each row begins among them."""
-        cuts = _cuts(block)
+        cuts = self._piece_starts(block)
         if len(cuts) == 0:
             return np.zeros(0, np.uint32), np.zeros(block.rows + 1, np.int64)
         offsets = pa.py_buffer(np.append(cuts, len(block.data)).astype(np.int64))

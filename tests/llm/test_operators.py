@@ -39,6 +39,7 @@ def rows():
     """Texts with nulls, empty and repeated ones, near copies and a long one; extra columns with clashing names."""
     texts = [None, "", "   ", "one", "one", sentence(1, 40), sentence(1, 40), sentence(1, 40) + " end", sentence(2, 3000),
              "Straße 漢字 naïve\n\n  x\t" + sentence(3, 12)] + [sentence(k, 5 + k) for k in range(4, 40)]
+    texts += ["see <|endoftext|> here", "a \n<|endoftext|><|endoftext|>\n\n b<|startoftext|>c <|ENDOFTEXT|> <|endof", "text|> d"]
     return [(k * 3, text, f"site{k % 12}", "a", "b", "c") for k, text in enumerate(texts)]
 
 
@@ -58,7 +59,6 @@ def tokenizer(name: str) -> str:
 
 def encoded(name: str, rows, end: int) -> dict[int, np.ndarray]:
     own = Tokenizer.from_file(tokenizer(name))
-    own.encode_special_tokens = True
     return {r[0]: np.array([*own.encode(r[1] or "", add_special_tokens=False).ids, end], "<u4") for r in rows}
 
 
