@@ -59,7 +59,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents without lines that ten or more sites share, and how many lines each lost."""
+    """The documents without lines that five or more sites share, and how many lines each lost."""
     return drop_widespread_lines(_table(spark, data_dir, "documents"))
 
 

@@ -39,12 +39,13 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return spread.where(F.col("sites") > min_sites * (1 + NEAR)).union(exact).where(F.col("sites") >= min_sites)
 
 
-def drop_widespread_lines(documents: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
+def drop_widespread_lines(documents: DataFrame, site: str = "source", min_sites: int = 5) -> DataFrame:
     """``documents`` with the columns they have and ``lines_dropped``; widespread lines go from all but one document.
 
     A line is widespread if at least ``min_sites`` different values of the column ``site`` have it, white space at its
     ends aside. It stays in the document of the smallest ``doc_id`` that has it, at its first place there, so no text
-    is lost to the corpus. Blank lines stay. Every row stays, even if all its lines go; a null text stays null. A null
+    is lost to the corpus. The default is well below the spread of real boilerplate, as a few sites may hold most of the
+    documents, and above that of most near copies. Blank lines stay. Every row stays, even if all its lines go; a null text stays null. A null
     site is no site. Rows that share a ``doc_id`` lose the lines at the same places, so ids should be unique; rows
     without one are left as they are.
     """

@@ -180,6 +180,9 @@ def test_widespread_lines_stay_once(spark, empty):
     assert got[0]["text"] == rows[0][1] and got[1]["text"] == "own line 1\n\nshared by few" and got[11]["text"] == "own line 11"
     assert got[50]["text"] is None and got[51]["text"] == "" and sum(r["lines_dropped"] for r in got.values()) == 11
     assert drop_widespread_lines(empty).count() == 0
+    # One site holds most of the documents, so the line has few sites for its many copies.
+    uneven = spark.createDataFrame([(k, f"shared by all\nown line {k}", f"site{max(0, k - 34)}", "", "", "") for k in range(40)], SCHEMA)
+    assert drop_widespread_lines(uneven).agg({"lines_dropped": "sum"}).first()[0] == 39
 
 
 def test_language_model_scores(spark, documents, rows, empty):
