@@ -2,13 +2,14 @@
 
 The patterns label credentials with their kind. One automaton per kind is learnt from a bounded sample of them, and
 every other long string of credential characters is scored by all automata, so that a key without its usual
-surroundings is found as well.
+surroundings is found as well. Where a name or a path is attached to a key, as in ``NAME=value``, its parts are scored.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -23,7 +24,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex")
 #: Other strings worth scoring: at least 16 credential characters in a row.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
+#: How a string that is no credential as a whole is taken apart, step by step: at equals signs other than padding at the
+#: end, at slashes, after a leading name, and at the signs that join names.
+PARTS = tuple(map(re.compile, (r"([^=]+(?:=+$)?)", r"([^/]+)", r"(?:[A-Za-z]+[_-]+)*(.+)", r"([^_-]+)")))
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
@@ -40,20 +45,33 @@ def _value(text: str, kind: str, start: int, end: int) -> str:
     return ASSIGN.match(text, start, end)[2] if kind == "assign" else text[start:end]
 
 
+def _matching_parts(text: str, start: int, end: int, known: list[tuple[str, int, int]], formats: dict[str, Format],
+                    step: int = 0) -> Iterator[tuple[str, int, int]]:
+    """The largest parts of a candidate that a format produces and that lie outside ``known``."""
+    value = text[start:end]
+    if len(value) < SHORTEST or value.isalpha() or value.isdigit():
+        return
+    if not any(s < end and e > start for _, s, e in known):
+        kinds = [(f.log_likelihood(value), kind) for kind, f in formats.items() if f.matches(value)]
+        if kinds:
+            yield f"like_{max(kinds)[1]}", start, end
+            return
+    for k in range(step, len(PARTS)):
+        parts = [m.span(1) for m in PARTS[k].finditer(text, start, end)]
+        if parts != [(start, end)]:
+            for a, b in parts:
+                yield from _matching_parts(text, a, b, known, formats, k + 1)
+            return
+
+
 def learnt_spans(text: str, known: list[tuple[str, int, int]], formats: dict[str, Format]) -> list[tuple[str, int, int]]:
     """Strings outside ``known`` that a learnt format produces; they hold letters and digits."""
     found, taken = [], 0
     for m in CANDIDATE.finditer(text):
         while taken < len(known) and known[taken][2] <= m.start():
             taken += 1
-        if any(s < m.end() and e > m.start() for _, s, e in known[taken:]):
-            continue
-        value = m[0]
-        if value.isalpha() or value.isdigit():
-            continue
-        kinds = [(f.log_likelihood(value), kind) for kind, f in formats.items() if f.matches(value)]
-        if kinds:
-            found.append((f"like_{max(kinds)[1]}", *m.span()))
+        near = list(takewhile(lambda s: s[1] < m.end(), known[taken:]))
+        found += _matching_parts(text, *m.span(), near, formats)
     return found
 
 

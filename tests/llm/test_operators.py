@@ -248,5 +248,10 @@ def test_credentials(spark, empty):
     got = {r["doc_id"]: r for r in find_credentials(spark.createDataFrame([(k, t, "", "", "", "") for k, t in enumerate(texts)], SCHEMA)).collect()}
     assert all([tuple(s) for s in got[k]["known"]] == [("access", 7, 27)] for k in range(60)) and len(got) == len(texts)
     assert find_credentials(empty).count() == 0
+    other = "ASIA" + keys[0][4:]
+    attached = [f"AWS_ACCESS_KEY_ID={other}", f"see backups/2024/{other}/index.html", f"old_key_{other}", f"{keys[1]}/{other}"]
+    table = spark.createDataFrame([(k, t, "", "", "", "") for k, t in enumerate([*texts[:60], *attached])], SCHEMA)
+    spans = {r["doc_id"]: [tuple(s) for s in r["learnt"]] for r in find_credentials(table).collect()}
+    assert [spans[60 + k] for k in range(4)] == [[("like_access", t.index(other), t.index(other) + 20)] for t in attached]
     learnt = Format(keys)
     assert learnt.matches(keys[0]) and not learnt.matches("internationalisation") and not learnt.matches("akia0000")
