@@ -186,32 +186,41 @@ def test_widespread_lines_stay_once(spark, empty):
 
 
 def test_language_model_scores(spark, documents, rows, empty):
-    fold = lambda t: bytes(32 if c in (9, 10, 11, 12, 13) else 48 if 48 <= c <= 57 else c + 32 if 65 <= c <= 90 else c for c in (t or "").encode())
+    find = re.compile(r"[\u3000-\u9fff]|[0-9A-Za-z\x80-\u2fff]+|[^\s0-9A-Za-z\x80-\uffff]+")
+    words = lambda t: find.findall(re.sub("[0-9]", "0", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")))
+    texts = {r[0]: ("<1>", "<2>", *words(r[1])) for r in rows if words(r[1])}
     counts = defaultdict(int)
-    for row in rows:
-        text = b"    " + fold(row[1])
-        for end in range(5, len(text) + 1):
-            for order in range(6):
+    for text in texts.values():
+        for end in range(1, len(text) + 1):
+            for order in range(1, min(end, 3) + 1):
                 counts[text[end - order : end]] += 1
-    contexts = defaultdict(int)
-    for gram, n in counts.items():
-        if gram:
-            contexts[len(gram), gram[:-1]] += n
+    total = sum(len(text) - 2 for text in texts.values())
 
     def score(gram):
-        n = counts[gram]
         if len(gram) == 1:
-            return np.log10(n / counts[b""])
-        return np.log10(n / contexts[len(gram), gram[:-1]]) if n >= 3 else np.log10(0.4) + score(gram[1:])
+            return np.log10(counts[gram] / total)
+        return np.log10(counts[gram] / counts[gram[:-1]]) if counts[gram] >= 3 else np.log10(0.4) + score(gram[1:])
 
     got = {r["doc_id"]: r for r in score_documents(documents).collect()}
     for row in rows:
-        text = b"    " + fold(row[1])
-        want = sum(score(text[k - 5 : k]) for k in range(5, len(text) + 1))
-        assert got[row[0]]["n_bytes"] == len(text) - 4 and got[row[0]]["log_score"] == pytest.approx(want)
+        text = texts.get(row[0], ("<1>", "<2>"))
+        want = sum(score(text[k - 3 : k]) for k in range(3, len(text) + 1))
+        assert got[row[0]]["n_words"] == len(text) - 2 and got[row[0]]["log_score"] == pytest.approx(want)
     assert score_documents(empty).count() == 0
 
 
+def test_language_model_tells_shuffled_words(spark, monkeypatch):
+    texts = [sentence(7, 30)] * 20 + [" ".join(np.random.default_rng(1).permutation(sentence(7, 30).split()))]
+    table = spark.createDataFrame([(k, t, "", "", "", "") for k, t in enumerate(texts)], SCHEMA)
+    found = []
+    for share in (2.0**-20, 1.0):  # with all n-grams broadcast, and with all joined
+        monkeypatch.setattr("facetry.llm.language_model.FREQUENT_SHARE", share)
+        got = {r["doc_id"]: r["perplexity"] for r in score_documents(table).collect()}
+        assert got[20] > 3 * got[0]
+        found.append(got)
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_toxicity_finds_held_out_and_disguised_words(spark, empty):
     # Made-up insults, so that no real word list is needed.
     texts = [sentence(k, 30) + (" you grobnik" if k % 4 == 0 else "") for k in range(400)]
