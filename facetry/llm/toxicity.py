@@ -55,7 +55,7 @@ def _features(block: Block, restorer: Restorer) -> Iterator[tuple[np.ndarray, np
         yield rows[at], hashes
     owner, pieces = suspicious_pieces(block)
     if pieces:
-        for hidden in blocks(pa.array([restorer.restore(p) for p in pieces], pa.large_string())):
+        for hidden in blocks(pa.array([restorer.readings(p) for p in pieces], pa.large_string())):
             words = find_words(hidden, ALNUM)
             rows = owner[hidden.first + words.rows()]
             for hashes, at in word_beginnings(hidden, words, BEGINNINGS):

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from facetry.llm.credentials import find_credentials, known_spans
 from facetry.llm.cutting_stock import plan_patterns
 from facetry.llm.decontamination import find_contamination
-from facetry.llm.disguised_words import Restorer
+from facetry.llm.disguised_words import Restorer, suspicious_pieces
 from facetry.llm.exact_copies import exact_copies
 from facetry.llm.formats import Format
 from facetry.llm.language_model import score_documents
@@ -23,6 +24,7 @@ from facetry.llm.line_spread import drop_widespread_lines
 from facetry.llm.near_duplicates import close_groups, near_duplicate_groups
 from facetry.llm.packing import pack_documents
 from facetry.llm.quality import score_quality
+from facetry.llm.text import blocks
 from facetry.llm.token_files import pack_planes, read_token_files, unpack_planes, write_token_files
 from facetry.llm.toxicity import character_model, score_toxicity
 
@@ -225,14 +227,21 @@ def test_toxicity_finds_held_out_and_disguised_words(spark, empty):
     # Made-up insults, so that no real word list is needed.
     texts = [sentence(k, 30) + (" you grobnik" if k % 4 == 0 else "") for k in range(400)]
     texts += [sentence(900, 30) + " you gr0bnik", sentence(901, 30), sentence(902, 30) + " g r o b n i k", None, ""]
+    hidden = ["sold by a g r o b n i k", "y o u g r o b n i k", " ".join("thering" + "wassetwithasmallbluestone" + "yougrobnik"),
+              "you gr" + "o" * 40 + "bnik"]
+    texts += [f"{sentence(910 + k, 30)} {t}" for k, t in enumerate(hidden)]
     documents = spark.createDataFrame([(k, t, "", "", "", "") for k, t in enumerate(texts)], SCHEMA)
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(0, 300)] + [(301, None), (None, 1)], "doc_id long, toxic int")
     got = {r["doc_id"]: r["score"] for r in score_toxicity(documents, labels).collect()}
     assert all((got[k] >= 0.7) == (k % 4 == 0) for k in range(300, 400))
     assert got[400] >= 0.7 > got[401] and got[402] >= 0.7 > max(got[403], got[404])
+    assert min(got[405 + k] for k in range(len(hidden))) >= 0.7
     assert score_toxicity(empty, labels).count() == 0
     restorer = Restorer(character_model(documents))
     assert restorer.restore("gr0bnik") == "grobnik" and restorer.restore("g.r.o.b.n.i.k") == "grobnik"
+    assert "see" in restorer.readings("s33").split() and "the ring" in restorer.readings("t h e r i n g")
+    block = next(blocks(pa.array(["a s33 b", "s e t"], pa.large_string())))
+    assert suspicious_pieces(block)[1] == ["s33", "s e t"]
 
 
 def test_quality_finds_junk_passages(spark, empty):
