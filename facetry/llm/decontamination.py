@@ -76,7 +76,9 @@ def _extend_batches(span: int) -> Callable:
                     for candidate in found[block.first + int(k)].as_py():
                         item, occurs = word_hashes(candidate["text"]), False
                         for shift in candidate["shifts"]:
-                            low, high = max(shift, 0), min(shift + len(item), len(mine))
+                            low = max(shift, 0)
+                            # Documents without an id, or with the same one, share their shifts; some lie outside this one.
+                            high = max(low, min(shift + len(item), len(mine)))
                             same = np.zeros(max(high - low, 0) + 2, bool)
                             same[1:-1] = mine[low:high] == item[low - shift : high - shift]
                             edges = np.flatnonzero(same[1:] != same[:-1])
@@ -119,6 +121,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, span: int = 1
     matches = prints.join(F.broadcast(item_prints) if size <= BROADCAST_ROWS else item_prints, "key")
     found = matches.groupBy("doc_id", "item_id").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts")).join(
         items, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "text", "shifts")).alias("found"))
-    return documents.select("doc_id", "text").join(found, "doc_id", "left").mapInArrow(
+    found = found.withColumnRenamed("doc_id", "found_id")
+    return documents.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").select(
+        "doc_id", "text", "found").mapInArrow(
         _extend_batches(span), f"doc_id {doc_kind}, n_words long, n_hit long, item_ids array<{item_kind}>, "
         "spans array<struct<first: long, last: long>>")

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from facetry.llm.credentials import find_credentials, known_spans
 from facetry.llm.cutting_stock import plan_patterns
 from facetry.llm.decontamination import find_contamination
@@ -133,6 +134,16 @@ def test_contamination(spark, documents, rows, empty):
     assert find_contamination(documents, spark.createDataFrame([], "item_id long, text string")).where("n_hit > 0").count() == 0
 
 
+def test_contamination_without_ids(spark, tmp_path):
+    passage = sentence(50, 30)
+    table = spark.createDataFrame([(None, "so " + passage), (None, "clean"), (None, None), (1, passage), (2, "fine")], "doc_id long, text string")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = find_contamination(table, spark.read.parquet(str(tmp_path / "benchmark.parquet"))).collect()
+    assert sorted(r["n_hit"] for r in found) == [0, 0, 0, 30, 30]
+    kept = corpus_pipeline.drop_contaminated(spark, table, str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {(None, "clean"), (None, None), (2, "fine")}
+
+
 def test_packing(documents, rows, empty):
     want = encoded("byte_bpe_50k.json", rows, 0)
     pieces = pack_documents(documents, tokenizer("byte_bpe_50k.json"), capacity=64).collect()
