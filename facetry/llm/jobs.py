@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetry.llm.byte_pairs import decode_documents, encode_documents
 from facetry.llm.credentials import KINDS, find_credentials
 from facetry.llm.decontamination import find_contamination
 from facetry.llm.exact_copies import exact_copies
@@ -19,6 +20,7 @@ from facetry.llm.line_spread import drop_widespread_lines
 from facetry.llm.near_duplicates import near_duplicate_groups
 from facetry.llm.packing import pack_documents
 from facetry.llm.quality import score_quality
+from facetry.llm.repetitions import collapse_repetitions
 from facetry.llm.token_files import read_token_files, write_token_files
 from facetry.llm.toxicity import score_toxicity
 from facetry.session import new_output_dir
@@ -110,3 +112,23 @@ def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_dir(spark, "token-files")
     write_token_files(_table(spark, data_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """How each document repeats itself: its runs, the one with most periods, and digests of runs and collapsed text."""
+    # Runs come by start and period, so that the first of equals stays.
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return collapse_repetitions(documents).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def byte_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document as byte-level token ids, decode them, and report digests of both."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    return decode_documents(encode_documents(_table(spark, data_dir, "documents"), ranks), ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
