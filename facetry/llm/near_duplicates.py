@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetry.llm.components import connected_components
@@ -48,6 +48,25 @@ def _members(prints: DataFrame, max_distance: int) -> DataFrame:
     return materialise(keyed.hint("merge").join(shared.drop("top"), "key"), "close-keys")
 
 
+def _own_key(radius: int) -> Column:
+    """Whether ``key`` is the one under which ``a`` and ``b`` are linked; they may share dozens.
+
+    It is that of the lower halves if they share one. Of the values between two halves, it is the one that takes the
+    lowest differing bits from ``b``.
+    """
+    def half(name: str) -> Column:
+        return F.when(upper, F.shiftrightunsigned(name, 32)).otherwise(F.col(name).bitwiseAND(0xFFFFFFFF))
+
+    upper = F.col("key").bitwiseAND(1) == 1
+    differ = half("a").bitwiseXOR(half("b"))
+    rest = differ
+    for _ in range(radius):
+        rest = rest.bitwiseAND(rest - 1)
+    between = half("a").bitwiseXOR(differ.bitwiseXOR(rest))
+    apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")).bitwiseAND(0xFFFFFFFF)) > 2 * radius
+    return (F.shiftrightunsigned("key", 1) == between) & (~upper | apart)
+
+
 def _links_between(members: DataFrame, groups: DataFrame, max_distance: int) -> DataFrame:
     """``a, b``: links that join different ``groups`` of fingerprints, enough to connect all that are close."""
     placed = members.join(groups, members.f == groups.node, "left").select(
@@ -58,7 +77,8 @@ def _links_between(members: DataFrame, groups: DataFrame, max_distance: int) ->
     few = rest.where(F.col("n") <= DENSE)
     pairs = few.select("key", F.col("f").alias("a"), F.col("component").alias("of_a")).join(
         few.select("key", F.col("f").alias("b"), F.col("component").alias("of_b")), "key").where(
-        (F.col("of_a") > F.col("of_b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)).select("a", "b")
+        (F.col("of_a") > F.col("of_b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
+        & _own_key(-(-max_distance // 4))).select("a", "b")
     # Two fingerprints are close exactly if some point is at most half the distance from both. Few fingerprints can be
     # so near to one point, so no point is crowded.
     points = rest.where(F.col("n") > DENSE).select("f").distinct().select(
