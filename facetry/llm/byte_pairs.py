@@ -17,11 +17,13 @@ import regex
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from facetry.llm.text import blocks, text_column
+from facetry.llm.text import Block, blocks, text_column
 from facetry.llm.token_ids import PieceEncoder
 
 #: The parts that merges never cross.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Pieces remembered per worker process before it starts afresh.
+REMEMBERED = 200_000
 #: Bytes of decoded texts in one Arrow batch, at least one row each.
 BATCH_BYTES = 16 << 20
 
@@ -60,16 +62,19 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
 
 
 class BytePairs(PieceEncoder):
-    """Encodes blocks of text with the ranks in ``path``, each distinct piece once, and decodes ids."""
+    """Encodes blocks of text with the ranks in ``path``, each distinct piece once."""
 
     def __init__(self, path: str):
         self.added: list[bytes] = []
-        self.known, self.ids, self.ends = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        self.tokens = read_ranks(path)
-        self.ranks = {token: rank for rank, token in enumerate(self.tokens)}
-        self.model = SentencePieceProcessor(model_proto=sentencepiece_model(self.tokens))
+        self._forget()
+        tokens = read_ranks(path)
+        self.ranks = {token: rank for rank, token in enumerate(tokens)}
+        self.model = SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
         self.find_parts = regex.compile(PATTERN).findall
 
+    def _forget(self) -> None:
+        self.known, self.ids, self.ends = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces one after another, and how many each has."""
         parts = [self.find_parts(piece) for piece in pieces]
@@ -83,26 +88,25 @@ class BytePairs(PieceEncoder):
 
     _encode_words = _encode_others = encode_pieces
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes of a text from its ids, four bytes each with the lowest first."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
-
-_codecs: dict[str, BytePairs] = {}
+    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        found = super().encode(block)
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        return found
 
 
-def _codec(path: str) -> BytePairs:
-    """The codec of this worker process, which its next tasks find again."""
-    if path not in _codecs:
-        _codecs[path] = BytePairs(path)
-    return _codecs[path]
+#: The codecs of this worker process, which its next tasks find again.
+_encoders: dict[str, BytePairs] = {}
+_tokens: dict[str, list[bytes]] = {}
 
 
 def _encode_batches(path: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if path not in _encoders:
+            _encoders[path] = BytePairs(path)
         for batch in batches:
-            for block in blocks(text_column(batch), 4 << 20):
-                ids, bounds = _codec(path).encode(block)
+            for block in blocks(text_column(batch), 2 << 20):
+                ids, bounds = _encoders[path].encode(block)
                 buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
                 yield pa.record_batch({"doc_id": batch.column(0).slice(block.first, block.rows),
                                        "ids": pa.Array.from_buffers(pa.binary(), block.rows, buffers)})
@@ -111,10 +115,13 @@ def _encode_batches(path: str) -> Callable:
 
 def _decode_batches(path: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if path not in _tokens:
+            _tokens[path] = read_ranks(path)
+        token = _tokens[path].__getitem__
         for batch in batches:
             first, texts, size = 0, [], 0
             for row, ids in enumerate(batch.column(1), 1):
-                texts.append(_codec(path).decode(ids.as_py()) if ids.is_valid else None)
+                texts.append(b"".join(map(token, np.frombuffer(ids.as_py(), "<u4").tolist())) if ids.is_valid else None)
                 size += len(texts[-1] or b"")
                 if size > BATCH_BYTES or row == batch.num_rows:
                     part = batch.slice(first, row - first)
