@@ -32,7 +32,9 @@ FREQUENT_SHARE = 2.0**-20
 #: Bits of the sieve that tells most rare n-grams; others that pass it find no partner in the joins.
 SIEVE_BITS = 27
 #: N-grams counted in a task before they are handed on.
-HELD = 2_000_000
+HELD = 500_000
+#: Bytes of text whose n-grams are made at once.
+BLOCK_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 _FOLD = np.where((_BYTES >= 48) & (_BYTES <= 57), 48, LOWER).astype(np.uint8)
@@ -59,8 +61,8 @@ def _find_words(block: Block) -> Words:
     return Words(starts, np.append(starts, len(data))[1:], np.searchsorted(starts, block.offsets))
 
 
-def _row_grams(block: Block) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """For each word, marks included: its row, its place there, and the n-gram of each order that ends with it."""
+def _row_grams(block: Block, orders: range = range(1, ORDER + 1)) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For each word, marks included: its row, its place there, and the n-gram of each of ``orders`` that ends with it."""
     words = _find_words(block)
     hashes = hash_words(Block(block.first, _FOLD[block.data], block.offsets), words, ~SPACE)
     filled = np.flatnonzero(words.counts())
@@ -68,7 +70,7 @@ def _row_grams(block: Block) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     sizes = words.counts()[filled] + ORDER - 1
     place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     grams = []
-    for order in range(1, ORDER + 1):
+    for order in orders:
         ends = np.flatnonzero(place >= order - 1)
         grams.append(np.zeros(len(hashes), np.int64))
         grams[-1][ends] = hash_ngrams(hashes, ends - order + 1, order).view(np.int64)
@@ -99,15 +101,15 @@ def _count_batches(order: int, sieve: np.ndarray | None) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
-            for block in blocks(text_column(batch), 4 << 20):
-                _, place, grams = _row_grams(block)
+            for block in blocks(text_column(batch), BLOCK_BYTES):
+                _, place, grams = _row_grams(block, range(max(order - 1, 1), order + 1))
                 ends = np.flatnonzero(place >= order - 1)
                 context = shorter = np.zeros(len(ends), np.int64)
                 if order > 1:
-                    context, shorter = grams[order - 2][ends - 1], grams[order - 2][ends]
+                    context, shorter = grams[0][ends - 1], grams[0][ends]
                     often = _passes(sieve, context) & _passes(sieve, shorter)
                     ends, context, shorter = ends[often], context[often], shorter[often]
-                parts.append(merged([(grams[order - 1][ends], context, shorter, np.ones(len(ends), np.int64))]))
+                parts.append(merged([(grams[-1][ends], context, shorter, np.ones(len(ends), np.int64))]))
                 if sum(len(p[0]) for p in parts) > HELD:
                     parts = [merged(parts)]
                     if len(parts[0][0]) > HELD // 2:
@@ -149,7 +151,7 @@ def _document_batches(sieves: list[np.ndarray], names: np.ndarray, gains: np.nda
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            for block in blocks(text_column(batch), 4 << 20):
+            for block in blocks(text_column(batch), BLOCK_BYTES):
                 rows, place, grams = _row_grams(block)
                 words = np.flatnonzero(place >= ORDER - 1)
                 n_words = np.bincount(rows[words], minlength=block.rows)
