@@ -48,7 +48,7 @@ def settle(judge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
     while True:
         refused = judge(refused).checkpoint()
         state = refused.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(seq))")).first()
-        if state == before:
+        if state == before or (before is None and state[0] == 0):
             return refused
         before = state
 
@@ -57,11 +57,23 @@ def without(rows: DataFrame, refused: DataFrame | None) -> DataFrame:
     return rows if refused is None else rows.join(refused, "seq", "left_anti")
 
 
-def taken_from_others(tested: DataFrame, seeds: DataFrame, refused: DataFrame | None) -> DataFrame:
-    """One pass: ``seq`` of tested changes whose value is held, if all changes but the ``refused`` ones are applied."""
+def taken_from_others(tested: DataFrame, seeds: DataFrame, refused: DataFrame | None, freed: DataFrame | None = None) -> DataFrame:
+    """One pass: ``seq`` of tested changes whose value is held, if all changes but the ``refused`` ones are applied.
+
+    ``freed`` (owner, seq) names owners that give up their value. Only values that several owners claim are judged, with
+    all assignments of these owners; everything else can't be refused.
+    """
     held = seeds.join(tested.select("value").distinct(), "value", "left_semi").select(
         "owner", "value", F.lit(BEFORE_ALL).cast("bigint").alias("seq"))
-    return held_by_others(tested, held.unionByName(without(tested, refused).select("owner", "value", "seq")))
+    claims = held.unionByName(tested.select("owner", "value", "seq"))
+    contested = claims.groupBy("value").agg(F.min("owner").alias("a"), F.max("owner").alias("b")).where("a < b").select("value").checkpoint()
+    if contested.isEmpty():
+        return tested.select("seq").limit(0)
+    owners = claims.join(contested, "value", "left_semi").select("owner").distinct()
+    assigned = held.unionByName(without(tested, refused).select("owner", "value", "seq"))
+    if freed is not None:
+        assigned = assigned.unionByName(freed.select("owner", F.lit(None).cast("string").alias("value"), "seq"))
+    return held_by_others(tested.join(contested, "value", "left_semi"), assigned.join(owners, "owner", "left_semi"))
 
 
 def refuse_taken(tested: DataFrame, seeds: DataFrame) -> DataFrame:

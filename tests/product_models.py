@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from .models import distinct_by_seq, trim
 
-NUMBER_KEYS = ("price", "oldPrice", "costPrice", "stockQty", "rating", "reviewCount", "deliveryDays", "returnDays")
+NUMBER_KEYS = ("price", "oldPrice", "costPrice", "stockQty", "deliveryDays", "returnDays", "rating", "reviewCount")
 FLAG_KEYS = ("codAvailable", "isBestSeller", "isNewArrival", "isFeatured", "isTrending", "isComingSoon",
              "isPublished")
 ID_KEYS = ("categoryId", "collectionId")
@@ -248,3 +248,76 @@ def validation_rows(changes: list[dict]) -> set:
         for pos, (field, code) in enumerate(failures(body, c["op"] == "save")):
             out.add((c["seq"], pos, field, code))
     return out
+
+
+NEW_PRODUCT = {"name": "", "brand": "House Label", "price": Decimal("0.00"), "old_price": None, "stock_qty": 0, "category_id": None,
+               "is_featured": False, "is_published": True}
+
+
+def feed(products: list[dict], images: list[dict], changes: list[dict]):
+    """Replay a whole feed of mixed kinds. Returns (table by id, image rows (product, path, slot), reasons {seq: reason}).
+
+    Ids that a change makes are pairs of its op and seq."""
+    table = {p["id"]: dict(p) for p in products}
+    galleries = {}
+    for image in images:
+        galleries.setdefault(image["product_id"], []).append((image["image_path"], image["display_order"]))
+    holders = {}
+    for p in products:
+        holders.setdefault(p["slug"], set()).add(p["id"])
+    reasons = {}
+
+    def remove(pid):
+        holders.get(table.pop(pid)["slug"], set()).discard(pid)
+        galleries.pop(pid, None)
+
+    def refusal(c, pid, body):
+        if c["op"] == "patch" and pid not in table:
+            return "not_found"
+        if body is None:
+            return "malformed"
+        fails = failures(body, c["op"] == "save")
+        return fails[0][1] if fails else (value_problem(body) or (None, None))[1]
+
+    for c in distinct_by_seq(changes):
+        op, pid, seq, body = c["op"], c["product_id"], c["seq"], parse(c["body"])
+        reasons[seq] = None
+        if op == "draft":
+            table["draft", seq] = {**NEW_PRODUCT, "brand": None, "is_published": False, "slug": ("draft", seq), "updated_at": c["event_ts"]}
+        elif op in ("save", "patch"):
+            pid = ("save", seq) if pid is None and op == "save" else pid
+            reasons[seq] = refusal(c, pid, body)
+            if reasons[seq]:
+                continue
+            current = table.get(pid, {**NEW_PRODUCT, "slug": None})
+            if "slug" in body or "name" in body:
+                text = body["slug"] if isinstance(body.get("slug"), str) and body["slug"] else body.get("name", current["name"])
+                slug = slugify(text)
+                if holders.get(slug, set()) - {pid}:
+                    reasons[seq] = "slug_taken"
+                    continue
+                holders.get(current["slug"], set()).discard(pid)
+                holders.setdefault(slug, set()).add(pid)
+                current["slug"] = slug
+            table[pid] = current
+            apply_fields(current, body)
+            current["updated_at"] = c["event_ts"]
+        elif op == "bulk_patch":
+            problem = "no_ids" if not c["product_ids"] else "malformed" if body is None else (
+                "no_fields" if not any(k in body for k, *_ in FIELDS) else "invalid" if value_problem(body) else None)
+            reasons[seq] = problem
+            for i in set(c["product_ids"] or ()) & set(table) if problem is None else ():
+                apply_fields(table[i], body)
+                table[i]["updated_at"] = c["event_ts"]
+        elif op in ("delete", "duplicate") and pid not in table:
+            reasons[seq] = "not_found"
+        elif op == "delete":
+            remove(pid)
+        elif op == "bulk_delete":
+            for i in set(c["product_ids"] or ()) & set(table):
+                remove(i)
+        elif op == "duplicate":
+            table["duplicate", seq] = {**table[pid], "name": table[pid]["name"] + " (Copy)", "is_published": False, "slug": None,
+                                       "updated_at": c["event_ts"]}
+            galleries["duplicate", seq] = list(galleries.get(pid, []))
+    return table, [(i, *row) for i, rows in galleries.items() for row in rows], reasons
