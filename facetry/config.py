@@ -1,7 +1,5 @@
 """Shop-wide constants that jobs take as parameters with these defaults."""
 
-from dataclasses import dataclass
-
 # Public prefix put in front of stored relative image paths.
 UPLOAD_BASE_URL = "https://shop.example/uploads/"
 # Brand given to products created without one.
@@ -18,15 +16,3 @@ MAX_PAGE_SIZE = 60
 # Recommendation list lengths.
 RELATED_COUNT = 8
 LOOK_COUNT = 4
-
-
-@dataclass(frozen=True)
-class ShopConfig:
-    base_url: str = UPLOAD_BASE_URL
-    default_brand: str = DEFAULT_BRAND
-    placeholder_name: str = PLACEHOLDER_NAME
-    order_prefix: str = ORDER_PREFIX
-    product_id_prefix: str = PRODUCT_ID_PREFIX
-
-
-DEFAULT_CONFIG = ShopConfig()

@@ -29,15 +29,6 @@ def address_books(addresses: DataFrame) -> DataFrame:
     return ranked.select("customer_id", "position", F.col("id").alias("address_id"), "label", "is_default")
 
 
-def child_counts(parents: DataFrame, children: DataFrame, parent_key: str, child_key: str,
-                 name: str = "child_count") -> DataFrame:
-    """Children per parent, 0 when none: aggregate first, then a left join on the parent key."""
-    counts = children.groupBy(F.col(child_key).alias("_pk")).agg(F.count(F.lit(1)).alias(name))
-    return parents.join(counts, parents[parent_key] == counts["_pk"], "left").withColumn(
-        name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")
-    ).drop("_pk")
-
-
 def address_counts(shoppers: DataFrame, addresses: DataFrame) -> DataFrame:
     """(customer_id, address_count, default_count) for every shopper, 0 when none."""
     counts = addresses.groupBy(F.col("customer_id").alias("_cid")).agg(

@@ -1,7 +1,7 @@
 """Data-quality audit of a snapshot: the unique, foreign-key, not-null and length rules of the shop schema.
 
 Each rule is a set operation: a uniqueness rule counts values per key (a partial aggregate) and joins the
-duplicated keys back; a foreign key is an anti-join; not-null and length rules are filters.
+duplicated keys back; a foreign key is an anti-join; each row lists the not-null and length rules that it breaks.
 """
 
 from __future__ import annotations
@@ -72,12 +72,12 @@ def check_constraints(tables: dict) -> DataFrame:
         parents = tables[parent].select(F.col("id").alias(column))
         orphans = df.filter(F.col(column).isNotNull()).join(parents, column, "left_anti").select(df.columns)
         parts.append(_violations(orphans, child, f"fk:{column}"))
+    # One scan of each table tells all its missing and overlong values.
     for table, columns in REQUIRED.items():
         df = tables[table]
-        for c in columns:
-            parts.append(_violations(df.filter(F.col(c).isNull()), table, f"not_null:{c}"))
-    for table, limits in LENGTHS.items():
-        df = tables[table]
-        for c, limit in limits.items():
-            parts.append(_violations(df.filter(F.length(c) > limit), table, f"length:{c}"))
+        broken = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in columns]
+        broken += [F.when(F.length(c) > limit, F.lit(f"length:{c}")) for c, limit in LENGTHS[table].items()]
+        parts.append(df.select(
+            F.lit(table).alias("table_name"), F.col(df.columns[0]).cast("string").alias("row_key"),
+            F.explode(F.array_compact(F.array(*broken))).alias("rule")))
     return reduce(DataFrame.unionByName, parts)

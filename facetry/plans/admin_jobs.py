@@ -42,20 +42,20 @@ def export_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     document) for the written feed."""
     tables = load_tables(spark, data_dir, ("shop_orders", "order_lines"))
     docs = orders.order_documents(tables["shop_orders"], tables["order_lines"])
-    written = write_json_lines(docs.select(F.col("order_id").alias("id"), "document"),
-                               new_output_dir(spark, "order_feed"), "id")
-    return docs.drop("document").join(written.withColumnRenamed("id", "order_id"), "order_id").select(
-        "order_id", "customer_id", "item_count", "document")
+    written = write_json_lines(docs, new_output_dir(spark, "order_feed"), "order_id", "bigint")
+    owners = tables["shop_orders"].select(F.col("id").alias("order_id"), "customer_id")
+    return written.join(owners, "order_id").select(
+        "order_id", "customer_id", F.json_array_length(F.get_json_object("document", "$.items")).alias("item_count"), "document")
 
 
 def screen_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every uploaded image file: its storage path if its request is accepted, or the reason if not.
 
-    A path sent twice in one request is one file.
+    Each upload has a row, files sent under one path too; rows of one ``seq`` are deliveries of the same upload.
     """
     prepare_session(spark)
-    uploads = spark.read.parquet(f"{data_dir}/media_uploads.parquet").dropDuplicates(["request_id", "path"])
-    accepted, rejects = media_intake(uploads.select("request_id", "path", "length"), uploads.drop("length"))
-    nothing = F.lit(None).cast("string")
-    return accepted.select("request_id", "path", F.lit("accepted").alias("outcome"), "storage_path", nothing.alias("reason")).unionByName(
-        rejects.select("request_id", "path", F.lit("rejected").alias("outcome"), nothing.alias("storage_path"), "reason"))
+    uploads = spark.read.parquet(f"{data_dir}/media_uploads.parquet").dropDuplicates(["seq"])
+    accepted, rejects = media_intake(uploads.select("seq", "request_id", "path", "length"), uploads.drop("length"))
+    nothing, names = F.lit(None).cast("string"), ("seq", "request_id", "path")
+    return accepted.select(*names, F.lit("accepted").alias("outcome"), "storage_path", nothing.alias("reason")).unionByName(
+        rejects.select(*names, F.lit("rejected").alias("outcome"), nothing.alias("storage_path"), "reason"))

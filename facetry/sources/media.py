@@ -32,7 +32,8 @@ def _safe_segment(c, fallback: str):
 
 def media_intake(files: DataFrame, manifest: DataFrame):
     """Screen uploads. ``manifest``: (request_id, path, mime_type, entity_type, product_id, folder, event_ts).
-    ``files`` has (path, length), and request_id where a path may be uploaded by several requests.
+    ``files`` has (path, length), and request_id where a path may be uploaded by several requests. If both have ``seq``, it
+    names the upload, so that files sent under one path stay apart.
 
     A file fails on an undeclared or unsupported type ('unsupported_type'), on a size over 10 MiB
     ('too_large') or when it is missing from the folder ('missing_file'). A product request takes at most 20
@@ -40,9 +41,10 @@ def media_intake(files: DataFrame, manifest: DataFrame):
     with exactly one file. One bad file rejects its whole request. Accepted files get a storage path
     ``<type>[/<folder>]/<prefix>_<millis>_<6 chars>.<ext>`` derived from the row, so reruns agree.
     Returns (accepted (request_id, path, entity_type, product_id, storage_path, event_ts), rejects
-    (request_id, path, reason)).
+    (request_id, path, reason)), both with ``seq`` if the uploads have it.
     """
-    keys = [c for c in ("request_id", "path") if c in files.columns]
+    keys = [c for c in ("seq", "request_id", "path") if c in files.columns]
+    names = list(dict.fromkeys([*keys, "request_id", "path"]))
     rows = manifest.join(files.select(*keys, "length"), keys, "left")
     file_problem = (
         F.when(F.col("length").isNull(), F.lit("missing_file"))
@@ -65,18 +67,18 @@ def media_intake(files: DataFrame, manifest: DataFrame):
     )
     rows = rows.join(per_request.withColumn("_request_problem", request_problem), "request_id")
     reason = F.coalesce("_file_problem", "_request_problem")
-    rejects = rows.filter(reason.isNotNull()).select("request_id", "path", reason.alias("reason"))
+    rejects = rows.filter(reason.isNotNull()).select(*names, reason.alias("reason"))
     ok = rows.filter(reason.isNull())
     prefix = F.when(F.col("entity_type") == "products", F.lit(PRODUCT_PREFIX))
     for target, p in TARGET_PREFIXES.items():
         prefix = prefix.when(F.col("entity_type") == target, F.lit(p))
     ext = F.lower(F.regexp_extract("path", r"\.([A-Za-z0-9]+)$", 1))
     name = F.concat_ws("", prefix, F.lit("_"), F.unix_millis("event_ts").cast("string"), F.lit("_"),
-                       F.substring(F.sha2(F.concat_ws("\u0001", "request_id", "path"), 256), 1, 6),
+                       F.substring(F.sha2(F.concat_ws("\u0001", *names), 256), 1, 6),
                        F.when(ext != "", F.concat(F.lit("."), ext)).otherwise(F.lit("")))
     segments = F.when(F.col("entity_type") == "products",
                       F.concat_ws("/", F.lit("products"), _safe_segment(F.col("folder"), "uncategorized")))
     segments = segments.otherwise(_safe_segment(F.col("entity_type"), "products"))
-    accepted = ok.select("request_id", "path", "entity_type", "product_id",
+    accepted = ok.select(*names, "entity_type", "product_id",
                          F.concat(F.lit("/uploads/"), segments, F.lit("/"), name).alias("storage_path"), "event_ts")
     return accepted, rejects

@@ -95,8 +95,3 @@ def write_snapshot(tables: dict[str, DataFrame], out_dir: str, sort_keys: dict[s
         for name, df in written.items()
     ]
     return reduce(DataFrame.unionByName, parts)
-
-
-def snapshot_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The eight snapshot tables out of a larger table dict."""
-    return {name: tables[name] for name in SNAPSHOT_TABLES}

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from facetry.plans.admin_jobs import export_order_feed, screen_uploads
 from facetry.sources import media
 from facetry.sources.tables import SchemaMismatch, load_tables, read_table, write_snapshot
 
@@ -68,3 +70,33 @@ def test_upload_screening(spark, tmp_path):
     assert paths["r1:a.jpg"].startswith("/uploads/products/RingsCo/product_1735689600000_")
     assert paths["r1:a.jpg"].endswith(".jpg")
     assert paths["r4:e.png"].startswith("/uploads/banners/banner_")
+
+
+def test_every_upload_has_a_row(spark, tmp_path):
+    """Made-up uploads: two files under one path, one of them too large, and a repeated delivery."""
+    row = {"event_ts": dt.datetime(2025, 12, 1), "entity_type": "products", "product_id": "p", "folder": "rings", "mime_type": "image/png"}
+    sent = [(1, 7, "a.png", 10), (2, 7, "a.png", 20), (2, 7, "a.png", 20), (3, 8, "a.png", 10), (4, 8, "a.png", media.MAX_FILE_BYTES + 1)]
+    rows = [{**row, "seq": seq, "request_id": request, "path": path, "length": length} for seq, request, path, length in sent]
+    spark.createDataFrame(rows).write.parquet(str(tmp_path / "media_uploads.parquet"))
+    found = {r["seq"]: r for r in screen_uploads(spark, str(tmp_path)).collect()}
+    assert {seq: r["reason"] for seq, r in found.items()} == {1: None, 2: None, 3: "bad_file", 4: "too_large"}
+    assert found[1]["storage_path"] != found[2]["storage_path"]
+
+
+def test_uploads_of_the_shop_all_count(spark, sf001):
+    uploads = spark.read.parquet(f"{sf001}/media_uploads.parquet")
+    found = screen_uploads(spark, sf001)
+    assert found.count() == found.select("seq").distinct().count() == uploads.select("seq").distinct().count()
+
+
+def test_order_feed_holds_each_order_once(spark, sf001):
+    tables = load_tables(spark, sf001, ("shop_orders", "order_lines"))
+    lines = {r["order_id"]: r["count"] for r in tables["order_lines"].groupBy("order_id").count().collect()}
+    want = {r["id"]: (r["customer_id"], r["order_number"], lines.get(r["id"], 0)) for r in tables["shop_orders"].collect()}
+    found = export_order_feed(spark, sf001).collect()
+    assert len(found) == len(want)
+    for r in found:
+        document = json.loads(r["document"])
+        assert (r["customer_id"], document["orderNumber"], r["item_count"]) == want[r["order_id"]]
+        assert document["id"] == r["order_id"] and len(document["items"]) == r["item_count"] and "coupon" in document
+        assert [i["id"] for i in document["items"]] == sorted(i["id"] for i in document["items"])
