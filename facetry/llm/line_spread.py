@@ -56,7 +56,8 @@ def drop_widespread_lines(documents: DataFrame, site: str = "source", min_sites:
     drops = hits.join(first, "line").where(F.struct("doc_id", "at") != F.col("first")).groupBy(
         F.col("doc_id").alias("_drop_id")).agg(F.collect_set("at").alias("_drop_at"))
     kept = F.array_join(F.filter(_lines(F.col("text")), lambda line, at: ~F.array_contains("_drop_at", at)), "\n")
-    joined = documents.join(drops, F.col("doc_id") == F.col("_drop_id"), "left")
+    # Merged at every size, so that the documents are moved alike for few drops and for many.
+    joined = documents.join(drops.hint("merge"), F.col("doc_id") == F.col("_drop_id"), "left")
     changed = F.col("_drop_at").isNotNull()
     return joined.select(
         *[F.when(changed, kept).otherwise(F.col(c)).alias(c) if c == "text" else documents[c] for c in documents.columns],
