@@ -2,7 +2,8 @@
 
 A character model is counted over the whole corpus and used to restore words written to evade filters. The words of
 labelled documents, restored ones included, then show which words and word beginnings are found in toxic documents;
-beginnings also cover forms of a word that no labelled document has. A document scores as its most telling word.
+beginnings also cover forms of a word that no labelled document has. A document scores as its most telling word, less so
+the likelier as many such words are to stand in a clean document of its length by chance.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from facetry.llm.text import (
 #: Word beginnings looked at, in bytes; 0 stands for the whole word.
 BEGINNINGS = (0, 4, 5, 6)
 #: Standard errors by which a word's share of toxic documents must lie above ``least_share``.
-CERTAINTY = 3.3
+CERTAINTY = 2.0
 _SIEVE = 1 << 20
 
 
@@ -47,31 +48,43 @@ def character_model(documents: DataFrame) -> np.ndarray:
     return counts
 
 
-def _features(block: Block, restorer: Restorer) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and hashes of the words and word beginnings of a block, as written and as restored."""
+def _names(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and 44-bit name of each word and word beginning."""
     words = find_words(block, ALNUM)
     rows = words.rows()
     for hashes, at in word_beginnings(block, words, BEGINNINGS):
-        yield rows[at], hashes
+        yield rows[at], (mix(hashes + np.uint64(1)) & np.uint64((1 << 44) - 1)).astype(np.int64)
+
+
+def _features(block: Block, restorer: Restorer) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``_names`` of a block's words, as written and as restored."""
+    yield from _names(block)
     owner, pieces = suspicious_pieces(block)
     if pieces:
         for hidden in blocks(pa.array([restorer.readings(p) for p in pieces], pa.large_string())):
-            words = find_words(hidden, ALNUM)
-            rows = owner[hidden.first + words.rows()]
-            for hashes, at in word_beginnings(hidden, words, BEGINNINGS):
-                yield rows[at], hashes
+            for rows, names in _names(hidden):
+                yield owner[hidden.first + rows], names
 
 
 def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the smallest hash of three words in a row, which near copies of a text mostly share."""
+    """Add two smallest hashes of three words in a row, which near copies of a text mostly share.
+
+    Texts of fewer words are copies only if all their words are the same.
+    """
     for batch in batches:
         for block in blocks(text_column(batch)):
             words = find_words(block)
-            at = ngram_starts(words, 3)
-            least = np.full(block.rows, np.iinfo(np.int64).max)
-            np.minimum.at(least, words.rows()[at], hash_ngrams(hash_words(block, words), at, 3).view(np.int64))
+            hashes, count = hash_words(block, words), words.counts()
+            signatures = []
+            for seed in (np.uint64(0), np.uint64(1)):
+                least = np.full(block.rows, np.iinfo(np.int64).max)
+                for size in (1, 2, 3):
+                    at = ngram_starts(words, size)
+                    at = at[np.minimum(count, 3)[words.rows()[at]] == size]
+                    np.minimum.at(least, words.rows()[at], mix(hash_ngrams(hashes, at, size) + seed).view(np.int64))
+                signatures.append(least)
             rows = batch.slice(block.first, block.rows)
-            yield pa.record_batch({"toxic": rows.column(0), "text": rows.column(1), "signature": least})
+            yield pa.record_batch({"toxic": rows.column(0), "text": rows.column(1), "first": signatures[0], "second": signatures[1]})
 
 
 def _evidence_batches(counts: np.ndarray) -> Callable:
@@ -80,31 +93,31 @@ def _evidence_batches(counts: np.ndarray) -> Callable:
         for batch in batches:
             toxic = batch.column(1).to_numpy().astype(np.int64)
             for block in blocks(text_column(batch)):
-                pairs = [np.unique(mix(h + np.uint64(1)) & np.uint64((1 << 44) - 1) | r.astype(np.uint64) << np.uint64(44))
-                         for r, h in _features(block, restorer)]
-                keys = np.unique(np.concatenate(pairs))
-                labels = toxic[block.first + (keys >> np.uint64(44)).astype(np.int64)]
-                names, at = np.unique(keys & np.uint64((1 << 44) - 1), return_inverse=True)
-                yield pa.record_batch({"feature": names.astype(np.int64), "n": np.bincount(at, minlength=len(names)),
+                pairs = [np.unique(names | rows << 44) for rows, names in _features(block, restorer)]
+                keys = np.unique(np.concatenate([np.zeros(0, np.int64), *pairs]))
+                labels = toxic[block.first + (keys >> 44)]
+                names, at = np.unique(keys & ((1 << 44) - 1), return_inverse=True)
+                yield pa.record_batch({"feature": names, "n": np.bincount(at, minlength=len(names)),
                                        "toxic": np.bincount(at, labels, len(names)).astype(np.int64)})
     return run
 
 
-def _score_batches(counts: np.ndarray, features: np.ndarray, weights: np.ndarray, base: float) -> Callable:
+def _score_batches(counts: np.ndarray, features: np.ndarray, weights: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(counts)
         sieve = np.zeros(_SIEVE, bool)
         sieve[features & (_SIEVE - 1)] = True
         for batch in batches:
             for block in blocks(text_column(batch)):
-                scores = np.full(block.rows, base)
-                for rows, hashes in _features(block, restorer):
-                    names = (mix(hashes + np.uint64(1)) & np.uint64((1 << 44) - 1)).astype(np.int64)
+                scores, hits = np.zeros(block.rows), np.zeros(block.rows, np.int64)
+                for rows, names in _features(block, restorer):
                     maybe = np.flatnonzero(sieve[names & (_SIEVE - 1)])
                     at = np.searchsorted(features, names[maybe])
                     hit = features[np.minimum(at, len(features) - 1)] == names[maybe] if len(features) else at < 0
                     np.maximum.at(scores, rows[maybe[hit]], weights[at[hit]])
-                yield pa.record_batch({"doc_id": batch.column(0).slice(block.first, block.rows), "score": scores})
+                    hits = np.maximum(hits, np.bincount(rows[maybe[hit]], minlength=block.rows))
+                yield pa.record_batch({"doc_id": batch.column(0).slice(block.first, block.rows), "weight": scores,
+                                       "hits": hits, "words": find_words(block, ALNUM).counts()})
     return run
 
 
@@ -123,7 +136,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int =
     # Many copies of one toxic text would make all its words look toxic, so near copies count once.
     known = materialise(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         F.col("toxic").cast("long").alias("toxic"), "text").mapInArrow(
-        _signature_batches, "toxic long, text string, signature long").groupBy("signature").agg(
+        _signature_batches, "toxic long, text string, first long, second long").groupBy("first", "second").agg(
         F.max("toxic").alias("toxic"), F.max_by("text", F.struct("toxic", "text")).alias("text")).select(
         F.lit(0).alias("doc_id"), "toxic", "text"), "labelled")
     evidence = known.mapInArrow(_evidence_batches(counts), "feature long, n long, toxic long").groupBy("feature").agg(
@@ -137,11 +150,18 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int =
     features = np.array([r["feature"] for r in rows], np.int64)
     weights = np.array([r["w"] for r in rows], float)
 
-    def scored(rows: DataFrame, base: float, id_type: str) -> DataFrame:
+    def judged(rows: DataFrame, id_type: str) -> DataFrame:
         return rows.select("doc_id", "text").mapInArrow(
-            _score_batches(counts, features, weights, base), f"doc_id {id_type}, score double")
-
-    # With the label in the place of the id, the mean over texts without evidence is their rate of toxic ones.
-    silent = scored(known.select(F.col("toxic").alias("doc_id"), "text"), -1.0, "long").where("score < 0").agg(
-        F.avg("doc_id")).first()[0]
-    return scored(documents, silent or 0.0, kind)
+            _score_batches(counts, features, weights), f"doc_id {id_type}, weight double, hits long, words long")
+
+    # Here the label stands in the place of the id.
+    rate, silent, chance_hits, clean_words = judged(known.select(F.col("toxic").alias("doc_id"), "text"), "long").agg(
+        F.avg("doc_id"), F.avg(F.when(F.col("hits") == 0, F.col("doc_id"))), F.sum(F.when(F.col("doc_id") == 0, F.col("hits"))),
+        F.sum(F.when(F.col("doc_id") == 0, F.col("words")))).first()
+    # Telling words were chosen for being rare in these clean documents, so each counts as found there once more.
+    expected = F.col("words") * (((chance_hits or 0) + len(features)) / max(clean_words or 0, 1))
+    by_chance = F.least(F.lit(1.0), F.pow(expected, "hits") / F.factorial(F.least("hits", F.lit(20)).cast("int")))
+    toxic = F.lit(rate or 0.0)
+    score = F.col("weight") * toxic / (toxic + (1 - toxic) * by_chance)
+    return judged(documents, kind).select("doc_id", F.when(F.col("hits") > 0, F.greatest(score, F.lit(silent or 0.0))).otherwise(
+        F.lit(silent or 0.0)).alias("score"))

@@ -255,6 +255,14 @@ def test_toxicity_finds_held_out_and_disguised_words(spark, empty):
     assert suspicious_pieces(block)[1] == ["s33", "s e t"]
 
 
+def test_clean_short_texts_score_below_toxic_ones(spark):
+    """Texts of two made-up words: those of toxic ones share a word, and each clean one is different."""
+    rows = [(k, f"grobnak w{k}" if k % 4 == 0 else f"v{k} w{k % 50}") for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(300)], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    assert min(scores[k] for k in scores if k % 4 == 0) >= 0.7 > 0.3 > max(scores[k] for k in scores if k % 4)
+
+
 def test_quality_finds_junk_passages(spark, empty):
     junk = lambda k: " ".join(w + "###" for w in sentence(k, 80).split())
     texts = [sentence(k, 200) + (" " + junk(k) if k % 3 == 0 else "") for k in range(300)] + [None, ""]
