@@ -40,7 +40,9 @@ def _members(prints: DataFrame, max_distance: int) -> DataFrame:
     halves = F.explode(F.array(
         F.struct(F.lit(0).alias("half"), F.col("f").bitwiseAND(0xFFFFFFFF).alias("value")),
         F.struct(F.lit(1).alias("half"), F.shiftrightunsigned("f", 32).alias("value"))))
-    keyed = prints.select("f", halves.alias("h")).select("f", F.col("h.half").alias("half"), "h.value").select(
+    # Few tasks can hold all fingerprints, but not all the keys that each of them gets.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = prints.repartition(tasks).select("f", halves.alias("h")).select("f", F.col("h.half").alias("half"), "h.value").select(
         "f", "half", "value", F.explode(F.lit(_ball(32, radius))).alias("flip")).select(
         "f", (F.col("value").bitwiseXOR(F.col("flip")) * 2 + F.col("half")).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("f").alias("least"), F.max("f").alias("top")).where("least < top")
