@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetry.functions.expressions import any_contains
+from facetry.functions.components import connected_components
+from facetry.functions.expressions import any_contains, trim_ws
 from facetry.functions.numbering import ordered_positions
 
+PHONE_DIGITS = 10  # of a phone number, without prefixes for the country or for long distance
 PROFILE_FIELDS = ("id", "email", "full_name", "profile_image", "phone", "status", "created_at", "last_login")
 
 
@@ -61,3 +63,27 @@ def active_customer_rows(rows: DataFrame, shoppers: DataFrame) -> DataFrame:
     return customer_gate(distinct, shoppers).select(
         "seq", "customer_id", F.coalesce("gate", F.lit("accepted")).alias("outcome")
     )
+
+
+def linked_accounts(shoppers: DataFrame, addresses: DataFrame, orders: DataFrame) -> DataFrame:
+    """Groups of accounts that share an email (apart from case and outer white space) or a phone, directly or through others.
+
+    Returns (customer_id, group_id, account_count) for every account; a group is named by its smallest id. The phones are
+    those of the account, its saved addresses and its orders, compared by their last ten digits. Accounts with one email or
+    phone in common are each linked to the smallest of them, never to one another, so a number that thousands share adds
+    one link an account.
+    """
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    recipients = [t.select("customer_id", F.col("recipient_phone").alias("phone")) for t in (addresses, orders)]
+    people = shoppers.select(F.col("id").alias("customer_id"))
+    given = recipients[0].unionByName(recipients[1]).distinct().join(people, "customer_id", "left_semi")
+    phones = given.unionByName(shoppers.select(F.col("id").alias("customer_id"), "phone")).where(
+        F.length(digits) >= PHONE_DIGITS).select("customer_id", F.lit("phone").alias("kind"), F.right(digits, F.lit(PHONE_DIGITS)).alias("value"))
+    emails = shoppers.select(F.col("id").alias("customer_id"), F.lit("email").alias("kind"), F.lower(trim_ws("email")).alias("value"))
+    marks = phones.unionByName(emails.where("value is not null")).distinct()
+    first = marks.groupBy("kind", "value").agg(F.min("customer_id").alias("first"))
+    groups = connected_components(marks.join(first, ["kind", "value"]).select(F.col("customer_id").alias("a"), F.col("first").alias("b")))
+    placed = people.join(groups, people["customer_id"] == groups["node"], "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("group_id"))
+    return placed.join(placed.groupBy("group_id").agg(F.count(F.lit(1)).alias("account_count")), "group_id").select(
+        "customer_id", "group_id", "account_count")

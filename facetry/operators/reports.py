@@ -60,3 +60,19 @@ def bought_together(lines: DataFrame, products: DataFrame, companions: int = COM
     return counts.select(sides.alias("p"), "order_count").select("p.*", "order_count").withColumn(
         "rank", F.row_number().over(best)).where(F.col("rank") <= companions).select(
         "product_id", "rank", "companion_id", "order_count")
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first order: how many customers order again in each later month, how often and for how much.
+
+    Orders are first summed per customer and month, so finding a customer's first month costs at most one row a month.
+    """
+    monthly = orders.groupBy("customer_id", F.trunc("created_at", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("grand_total").alias("spent"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    number = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    cells = monthly.withColumn("cohort_month", first).groupBy("cohort_month", number.cast("int").alias("month_number")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("order_count"),
+        F.sum("spent").cast("decimal(20,2)").alias("revenue"))
+    size = F.max(F.when(F.col("month_number") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cells.select("cohort_month", "month_number", size.alias("cohort_size"), "customers", "order_count", "revenue")

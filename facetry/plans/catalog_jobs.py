@@ -75,3 +75,10 @@ def apply_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         t["products"], t["product_images"], t["product_changes"])
     return publish(spark, "apply_product_changes", {"products": new_products, "product_images": new_images},
                    report)
+
+
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every slug, price and visibility each product had, for old links, price disputes and reports as of a moment."""
+    t = _t(spark, data_dir, "products", "product_changes")
+    return ops.product_history(t["products"], t["product_changes"]).select(
+        "product_id", "from_seq", "to_seq", "slug", "price", "is_published")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetry.operators import catalog, customers, galleries, orders, recommend, reports
+from facetry.operators import catalog, customers, fulfilment, galleries, orders, recommend, reports
 from facetry.sources.tables import load_tables, read_table
 
 CATALOG = ("products", "categories", "collections", "product_images")
@@ -235,3 +235,20 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations from what customers order together."""
     t = _tables(spark, data_dir, ("order_lines", "products"))
     return reports.bought_together(t["order_lines"], t["products"])
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each month come back later, and for how much."""
+    return reports.customer_retention(read_table(spark, data_dir, "shop_orders"))
+
+
+def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of open orders the stock covers, and which orders can be sent."""
+    t = _tables(spark, data_dir, ("shop_orders", "order_lines", "products"))
+    return fulfilment.allocate_stock(t["shop_orders"], t["order_lines"], t["products"])
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that seem to belong to one buyer or household."""
+    t = _tables(spark, data_dir, ("shoppers", "addresses", "shop_orders"))
+    return customers.linked_accounts(t["shoppers"], t["addresses"], t["shop_orders"])
