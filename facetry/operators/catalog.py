@@ -251,9 +251,10 @@ def product_galleries(images: DataFrame, products: DataFrame, base_url: str = UP
 
 def attach_galleries(df: DataFrame, images: DataFrame, key: str = "id",
                      base_url: str = UPLOAD_BASE_URL) -> DataFrame:
-    """Add an ``images`` URL array to each row of ``df`` ([] when the product has none)."""
-    wanted = images.join(df.select(F.col(key).alias("product_id")).distinct(), "product_id", "left_semi")
-    galleries = gallery_urls(wanted, base_url).select(F.col("product_id").alias("_gid"), F.col("images"))
+    """Add an ``images`` URL array to each row of ``df`` ([] when the product has none).
+
+    For jobs over the whole catalogue: every gallery is built once, and ``df`` is evaluated once."""
+    galleries = gallery_urls(images, base_url).select(F.col("product_id").alias("_gid"), F.col("images"))
     return df.join(galleries, df[key] == galleries["_gid"], "left").select(
         *[df[c] for c in df.columns],
         F.coalesce(F.col("images"), F.array().cast("array<string>")).alias("images"),
