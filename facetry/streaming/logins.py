@@ -5,8 +5,9 @@ without a watermark, since accounts never expire). State per email: first and la
 latest provider id, name and picture, and the number of distinct logins. A late event (older time, larger
 seq) still counts as later; a smaller seq arriving late never replaces a larger one.
 
-The query runs in update mode; each micro-batch writes the emails it changed to a folder keyed by batch id,
-and the current state of an email is its row from the latest batch.
+The query runs in update mode; each micro-batch writes the emails it changed to a folder keyed by batch id. At the
+end of a run the new updates are merged into a table with one row per email, so the next run reads that table and
+newer updates, not the whole history.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetry.sources.schemas import ACCOUNT_EVENTS
+from facetry.streaming.folders import written
 
 UPDATES = "updates"
+CURRENT = "current"
+MERGED = "merged"  # one row per finished merge, so a table left half written is never read
 
 
 def login_state(events: DataFrame) -> DataFrame:
@@ -54,8 +58,22 @@ def stream_logins(spark: SparkSession, events_path: str, out_dir: str,
 
 
 def current_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each email's row from the latest batch that changed it."""
-    updates = spark.read.parquet(f"{out_dir}/{UPDATES}")
-    cols = [c for c in updates.columns if c not in ("email", "batch_id")]
-    latest = updates.groupBy("email").agg(F.max_by(F.struct(*cols), "batch_id").alias("s"))
-    return latest.select("email", *[F.col(f"s.{c}").alias(c) for c in cols])
+    """One row per email as of the latest batch. Updates since the last merge are merged into a new table first."""
+    merges = written(spark, f"{out_dir}/{MERGED}")
+    last = -1 if merges is None else merges.agg(F.max("last_batch")).first()[0]
+    if last < 0:
+        current = login_state(spark.createDataFrame([], ACCOUNT_EVENTS))
+    else:
+        current = spark.read.parquet(f"{out_dir}/{CURRENT}/last_batch={last}")
+    updates = written(spark, f"{out_dir}/{UPDATES}")
+    newer = None if updates is None else updates.where(F.col("batch_id") > last)
+    newest = None if newer is None else newer.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return current
+    state = [c for c in current.columns if c != "email"]
+    rows = current.withColumn("batch_id", F.lit(last)).unionByName(newer)
+    merged = rows.groupBy("email").agg(F.max_by(F.struct(*state), "batch_id").alias("s")).select("email", *[f"s.{c}" for c in state])
+    path = f"{out_dir}/{CURRENT}/last_batch={newest}"
+    merged.write.mode("overwrite").parquet(path)
+    spark.range(1).select(F.lit(newest).cast("bigint").alias("last_batch")).write.mode("append").parquet(f"{out_dir}/{MERGED}")
+    return spark.read.parquet(path)

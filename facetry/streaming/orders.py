@@ -8,13 +8,13 @@ without renumbering. Headers and lines are derived from the nested output.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetry.config import ORDER_PREFIX
 from facetry.operators import checkout
 from facetry.sources.schemas import CHECKOUTS
+from facetry.streaming.folders import written
 
 BATCHES = "batches"
 MARKS = "marks"
@@ -33,13 +33,9 @@ def starting_marks(tables: dict, prefix: str = ORDER_PREFIX) -> tuple[int, int,
 
 def _previous_marks(spark: SparkSession, out_dir: str, batch_id: int):
     """Highest number and ids written by earlier batches: one small row per batch."""
-    try:
-        marks = spark.read.parquet(f"{out_dir}/{MARKS}")
-    except AnalysisException as error:
-        # Only a folder that isn't there, or holds no finished file, means that no batch was written yet.
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+    marks = written(spark, f"{out_dir}/{MARKS}")
+    if marks is None:
+        return None
     return marks.filter(F.col("batch_id") < batch_id).agg(
         F.max("number").alias("number"), F.max("order_id").alias("order_id"), F.max("line_id").alias("line_id")
     ).first()

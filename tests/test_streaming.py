@@ -63,3 +63,31 @@ def test_stream_logins_equals_batch_state(spark, sf001, tmp_path):
     pq.write_table(table.filter(pc.is_valid(table["seq"])), feed / "part-001-again.parquet")
     streamed = login_stream.stream_logins(spark, str(feed), str(tmp_path / "out"), max_files_per_trigger=1)
     assert spark_rows(streamed) == spark_rows(login_stream.login_state(events))
+
+
+def test_stream_logins_reads_only_newer_updates_after_a_restart(spark, sf001, tmp_path):
+    events = load_tables(spark, sf001, ("account_events",))["account_events"]
+    staged, feed, out = tmp_path / "staged", tmp_path / "feed", tmp_path / "out"
+    paths = _split_feed(os.path.join(sf001, "account_events.parquet"), str(staged), 4)
+    feed.mkdir()
+    for p in paths[:2]:
+        os.rename(p, feed / os.path.basename(p))
+    login_stream.stream_logins(spark, str(feed), str(out), max_files_per_trigger=1)
+    merged = {p.name for p in (out / "current").iterdir()}
+    # Old updates are history now: the next run must not need them, nor a table whose merge never finished.
+    for old in (out / "updates").iterdir():
+        os.rename(old, tmp_path / old.name)
+    (out / "current" / "last_batch=99").mkdir()
+    for p in paths[2:]:
+        os.rename(p, feed / os.path.basename(p))
+    streamed = login_stream.stream_logins(spark, str(feed), str(out), max_files_per_trigger=1)
+    assert spark_rows(streamed) == spark_rows(login_stream.login_state(events))
+    again = login_stream.stream_logins(spark, str(feed), str(out))
+    assert spark_rows(again) == spark_rows(streamed)
+    assert len({p.name for p in (out / "current").iterdir()} - merged) == 2
+
+
+def test_stream_logins_without_any_event(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    state = login_stream.stream_logins(spark, str(tmp_path / "feed"), str(tmp_path / "out"))
+    assert state.count() == 0 and state.columns[0] == "email"
