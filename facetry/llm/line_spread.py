@@ -45,7 +45,7 @@ def drop_widespread_lines(documents: DataFrame, site: str = "source", min_sites:
     A line is widespread if at least ``min_sites`` different values of the column ``site`` have it, white space at its
     ends aside. It stays in the document of the smallest ``doc_id`` that has it, at its first place there, so no text
     is lost to the corpus. The default is well below the spread of real boilerplate, as a few sites may hold most of the
-    documents, and above that of most near copies. Blank lines stay. Every row stays, even if all its lines go; a null text stays null. A null
+    documents, and above that of most near copies. A column ``lines_dropped`` that is there already is replaced. Blank lines stay. Every row stays, even if all its lines go; a null text stays null. A null
     site is no site. Rows that share a ``doc_id`` lose the lines at the same places, so ids should be unique; rows
     without one are left as they are.
     """
@@ -54,11 +54,13 @@ def drop_widespread_lines(documents: DataFrame, site: str = "source", min_sites:
     hits = materialise(lines.join(wide, "line").where("doc_id is not null").select("line", "doc_id", "at"), "wide-hits")
     first = hits.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first"))
     drops = hits.join(first, "line").where(F.struct("doc_id", "at") != F.col("first")).groupBy(
-        F.col("doc_id").alias("_drop_id")).agg(F.collect_set("at").alias("_drop_at"))
-    kept = F.array_join(F.filter(_lines(F.col("text")), lambda line, at: ~F.array_contains("_drop_at", at)), "\n")
+        F.col("doc_id").alias("drop_id")).agg(F.collect_set("at").alias("places"))
     # Merged at every size, so that the documents are moved alike for few drops and for many.
-    joined = documents.join(drops.hint("merge"), F.col("doc_id") == F.col("_drop_id"), "left")
-    changed = F.col("_drop_at").isNotNull()
+    drops = drops.hint("merge")
+    places = drops["places"]  # taken from its table, as the documents may have a column of that name
+    kept = F.array_join(F.filter(_lines(F.col("text")), lambda line, at: ~F.array_contains(places, at)), "\n")
+    joined = documents.join(drops, documents["doc_id"] == drops["drop_id"], "left")
+    changed = places.isNotNull()
     return joined.select(
-        *[F.when(changed, kept).otherwise(F.col(c)).alias(c) if c == "text" else documents[c] for c in documents.columns],
-        F.coalesce(F.when(changed, F.size("_drop_at")), F.lit(0)).alias("lines_dropped"))
+        *[F.when(changed, kept).otherwise(F.col(c)).alias(c) if c == "text" else documents[c] for c in documents.columns if c != "lines_dropped"],
+        F.coalesce(F.when(changed, F.size(places)), F.lit(0)).alias("lines_dropped"))
