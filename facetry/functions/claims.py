@@ -1,43 +1,21 @@
 """Who holds a value at a moment: timelines of (owner, value) assignments ordered by seq.
 
 Used for unique values that change over a run (slugs, provider ids): a change is refused when another owner
-holds the value at that moment. Runs of equal consecutive values collapse into one interval first, so an
-owner that re-asserts its value many times is one interval, not many rows to compare against.
+holds the value at that moment. An owner that re-asserts its value stays one holder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetry.functions.running import first_after, last_before
+from facetry.functions.running import last_before, sum_before
 
 BEFORE_ALL = -(2**62)  # seq given to snapshot assignments
 
 
-def value_intervals(assignments: DataFrame) -> DataFrame:
-    """(owner, value, seq) assignments -> (owner, value, start, end): each owner's value runs; ``end`` is
-    the start of the owner's next run, NULL for the current one. seq must be unique per owner."""
-    wrapped = assignments.withColumn("_fx_v", F.struct(F.col("value").alias("v")))
-    with_prev = last_before(wrapped, ["owner"], "seq", "_fx_v", "_fx_prev")
-    starts = with_prev.filter(F.col("_fx_prev").isNull() | ~F.col("_fx_prev.v").eqNullSafe(F.col("value")))
-    starts = first_after(starts.withColumn("_fx_s", F.col("seq")), ["owner"], "seq", "_fx_s", "end")
-    return starts.select("owner", "value", F.col("seq").alias("start"), "end")
-
-
-def held_by_others(tested: DataFrame, assignments: DataFrame) -> DataFrame:
-    """``seq`` of tested (seq, owner, value) rows whose value another owner holds just before that seq."""
-    intervals = value_intervals(assignments)
-    return tested.alias("t").join(
-        intervals.alias("h"),
-        (F.col("t.value") == F.col("h.value")) & (F.col("t.owner") != F.col("h.owner"))
-        & (F.col("h.start") < F.col("t.seq")) & (F.col("h.end").isNull() | (F.col("t.seq") < F.col("h.end"))),
-        "left_semi",
-    ).select("seq").distinct()
-
-
 def settle(judge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
     """Repeat ``judge`` (the refused ``seq`` values, given those of the pass before) until its answer stays the same.
 
@@ -53,27 +31,35 @@ def settle(judge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
         before = state
 
 
-def without(rows: DataFrame, refused: DataFrame | None) -> DataFrame:
-    return rows if refused is None else rows.join(refused, "seq", "left_anti")
-
-
 def taken_from_others(tested: DataFrame, seeds: DataFrame, refused: DataFrame | None, freed: DataFrame | None = None) -> DataFrame:
     """One pass: ``seq`` of tested changes whose value is held, if all changes but the ``refused`` ones are applied.
 
-    ``freed`` (owner, seq) names owners that give up their value. Only values that several owners claim are judged, with
-    all assignments of these owners; everything else can't be refused.
+    ``freed`` (owner, seq) names owners that give up their value. Every owner's moves from value to value are counted per
+    value, +1 for a new holder and -1 for one that leaves, so a running sum tells how many hold a value at a moment. The
+    work grows with the number of changes, however many owners want the same value.
     """
-    held = seeds.join(tested.select("value").distinct(), "value", "left_semi").select(
-        "owner", "value", F.lit(BEFORE_ALL).cast("bigint").alias("seq"))
-    claims = held.unionByName(tested.select("owner", "value", "seq"))
-    contested = claims.groupBy("value").agg(F.min("owner").alias("a"), F.max("owner").alias("b")).where("a < b").select("value").checkpoint()
-    if contested.isEmpty():
-        return tested.select("seq").limit(0)
-    owners = claims.join(contested, "value", "left_semi").select("owner").distinct()
-    assigned = held.unionByName(without(tested, refused).select("owner", "value", "seq"))
+    kind = tested.schema["value"].dataType
+    wanted = tested.select("value").distinct()
+    nothing = F.lit(None).cast(kind)
+    valid = tested.withColumn("_valid", F.lit(True)) if refused is None else tested.join(
+        refused.select("seq", F.lit(False).alias("_valid")), "seq", "left").fillna(True, ["_valid"])
+    rows = valid.select("owner", "seq", "value", F.when(F.col("_valid"), F.struct("value")).alias("_now")).unionByName(
+        seeds.where("owner is not null").join(wanted, "value", "left_semi").select(
+            "owner", F.lit(BEFORE_ALL).cast("bigint").alias("seq"), nothing.alias("value"), F.struct("value").alias("_now")))
     if freed is not None:
-        assigned = assigned.unionByName(freed.select("owner", F.lit(None).cast("string").alias("value"), "seq"))
-    return held_by_others(tested.join(contested, "value", "left_semi"), assigned.join(owners, "owner", "left_semi"))
+        rows = rows.unionByName(freed.select("owner", "seq", nothing.alias("value"), F.struct(nothing.alias("value")).alias("_now")))
+    rows = last_before(rows, ["owner"], "seq", "_now", "_before")
+    before, now = F.col("_before.value"), F.col("_now.value")
+    moved = F.col("_now").isNotNull() & ~before.eqNullSafe(now)
+
+    def entry(value: Column, change: int, own: Column) -> Column:
+        return F.struct(value.alias("value"), F.lit(change).alias("change"), own.cast("int").alias("own"))
+
+    entries = rows.select("seq", F.explode(F.array(
+        entry(F.col("value"), 0, before.eqNullSafe(F.col("value"))), entry(F.when(moved, now), 1, F.lit(None)),
+        entry(F.when(moved, before), -1, F.lit(None)))).alias("e")).where("e.value is not null")
+    moments = entries.groupBy(F.col("e.value").alias("value"), "seq").agg(F.sum("e.change").alias("change"), F.max("e.own").alias("own"))
+    return sum_before(moments, ["value"], "seq", "change", "holders").where("holders > own").select("seq").distinct()
 
 
 def refuse_taken(tested: DataFrame, seeds: DataFrame) -> DataFrame:
