@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetry.functions.running import last_before, sum_before
+from facetry.functions.storage import materialise
 
 BEFORE_ALL = -(2**62)  # seq given to snapshot assignments
 
@@ -24,7 +25,7 @@ def settle(judge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
     """
     refused, before = None, None
     while True:
-        refused = judge(refused).checkpoint()
+        refused = materialise(judge(refused), "refused")
         state = refused.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(seq))")).first()
         if state == before or (before is None and state[0] == 0):
             return refused

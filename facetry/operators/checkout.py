@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from facetry.config import ORDER_PREFIX
 from facetry.functions.expressions import is_blank
 from facetry.functions.numbering import assign_ids
+from facetry.functions.storage import materialise
 from facetry.operators.customers import customer_gate
 from facetry.sources.schemas import ORDER_LINES, SHOP_ORDERS
 
@@ -108,12 +109,12 @@ def place_orders(tables: dict, checkouts: DataFrame, prefix: str = ORDER_PREFIX)
     continue after the current largest ids, so no id is reused.
     """
     orders, lines = tables["shop_orders"], tables["order_lines"]
-    validated = validate_checkouts(checkouts, tables["shoppers"]).checkpoint()
+    validated = materialise(validate_checkouts(checkouts, tables["shoppers"]), "checkouts")
     accepted = validated.filter(F.col("outcome") == "accepted")
     start = order_number_high_water(orders, prefix)
     order_start = orders.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     line_start = lines.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = number_checkouts(accepted, start, order_start, prefix).checkpoint()
+    numbered = materialise(number_checkouts(accepted, start, order_start, prefix), "numbered-checkouts")
     headers, new_lines = split_orders(numbered, line_start)
     results = checkout_results(validated, numbered)
     rejects = validated.filter(F.col("outcome") != "accepted").select("seq", F.col("outcome").alias("reason"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetry.functions.storage import materialise
 from facetry.operators import accounts, checkout, imports, products, quality
 from facetry.session import new_output_dir
 from facetry.sources.schemas import SNAPSHOT_TABLES
@@ -17,10 +18,8 @@ def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     of the imports. Returns (table_name, rows_written, violations) per table."""
     t = load_tables(spark, data_dir)
     catalog, import_report, unreadable = imports.import_catalog(t, t["catalog_imports"])
-    cats, cols = catalog["categories"].checkpoint(), catalog["collections"].checkpoint()
-    prods, images, edits = products.apply_product_changes(catalog["products"].checkpoint(),
-                                                      catalog["product_images"].checkpoint(), t["product_changes"])
-    prods, images = prods.checkpoint(), images.checkpoint()
+    cats, cols, prods, images = (materialise(catalog[name], name) for name in ("categories", "collections", "products", "product_images"))
+    prods, images, edits = products.apply_product_changes(prods, images, t["product_changes"])
     orders, lines, _, refused_orders = checkout.place_orders(t, t["checkouts"])
     shoppers, addresses, refused_events = accounts.apply_account_events(t["shoppers"], t["addresses"], t["account_events"])
     nxt = {"categories": cats, "collections": cols, "products": prods, "product_images": images,

@@ -31,3 +31,9 @@ def test_claims_of_a_value_are_not_compared_with_each_other(spark):
     plan = taken._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftSemi" not in plan
     assert taken.count() == 198
+
+
+def test_written_tables_between_passes_keep_size_estimates_small(spark):
+    rows = spark.range(50).selectExpr("id AS seq", "concat('o', id % 9) AS owner", "concat('v', id % 4) AS value")
+    refused = refuse_taken(rows, spark.createDataFrame([("o1", "v1")], "owner string, value string"))
+    assert refused._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**40
