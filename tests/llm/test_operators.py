@@ -14,6 +14,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from facetry.functions.components import connected_components
 from facetry.llm.credentials import find_credentials, known_spans
 from facetry.llm.cutting_stock import plan_patterns
 from facetry.llm.decontamination import find_contamination
@@ -114,6 +115,25 @@ def test_close_fingerprints_keep_every_link(spark, monkeypatch, dense):
     assert {f: got.get(f, f) for f in prints} == want
 
 
+def test_many_copies_of_one_text_need_few_links(spark, monkeypatch):
+    """Fingerprints that are all close to the largest one are grouped through it, not pair by pair."""
+    linked = []
+
+    def counted(links):
+        groups = connected_components(links)
+        linked.append((links.count(), groups.count()))
+        return groups
+
+    monkeypatch.setattr("facetry.llm.near_duplicates.connected_components", counted)
+    rng = np.random.default_rng(5)
+    largest = 2**63 - 1
+    prints = {largest} | {largest ^ sum(1 << int(bit) for bit in rng.choice(np.arange(32, 63), 4, replace=False)) for _ in range(200)}
+    groups = close_groups(spark.createDataFrame([(f,) for f in prints], "f long"), 4).collect()
+    assert {g.node: g.component for g in groups} == dict.fromkeys(prints, min(prints))
+    between = linked[1][0] - linked[0][1]
+    assert between <= len(prints)
+
+
 def test_contamination(spark, documents, rows, empty):
     items = [(1, rows[8][1][100:300]), (2, "One"), (3, None), (4, ""), (5, "naïve x the"), (6, sentence(99, 30)), (7, rows[20][1])]
     find = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
